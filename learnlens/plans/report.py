@@ -96,3 +96,42 @@ def video_problem_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def problem_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.problem_activity_counts(Tables(spark, data_dir).action_logs)
+
+
+def approx_students_per_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
+    from learnlens.operators.approx import approx_students_per_teacher as run
+    return run(Tables(spark, data_dir).assignment_details)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from learnlens.operators.approx import approx_duration_quantiles as run
+    t = Tables(spark, data_dir)
+    return run(t.assignment_details, t.sequence_details)
+
+
+def activity_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole data-statistics job: every report table written together.
+
+    Each table goes to ``<work>/activity_statistics_report/<run>/<name>``;
+    the returned index lists table names, row counts and paths.
+    """
+    from learnlens.session import work_path
+    from pyspark.sql import functions as F
+    base = work_path(spark, "activity_statistics_report", unique=True)
+    jobs = {
+        "score_distribution": score_distribution, "avg_score_by_grade": avg_score_by_grade,
+        "problems_per_sequence_mean": problems_per_sequence_mean,
+        "tested_problems_per_sequence_mean": tested_problems_per_sequence_mean,
+        "problems_per_type": problems_per_type,
+        "tutoring_availability_share": tutoring_availability_share,
+        "grade_folder_score_mean": grade_folder_score_mean, "topic_score_mean": topic_score_mean,
+        "topic_score_top10": topic_score_top10, "topic_score_bottom10": topic_score_bottom10,
+    }
+    index = None
+    for name, job in jobs.items():
+        path = f"{base}/{name}"
+        job(spark, data_dir).write.parquet(path)
+        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path"))
+        index = row if index is None else index.unionByName(row)
+    return index
