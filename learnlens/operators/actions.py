@@ -169,17 +169,21 @@ def setting_modes_per_test(train: DataFrame, evaluation: DataFrame, rels: DataFr
     joined to the pairs.
     """
     settings = problem_settings(logs)
-    vals = [F.coalesce(F.col(s), F.lit(-1.0)).alias(s) for s in NUMERIC_SETTINGS]
-    per_a = (logs.groupBy("assignment_log_id", "problem_id").agg(F.count(F.lit(1)).alias("n"))
-             .join(settings, "problem_id", "left")
-             .groupBy("assignment_log_id", *vals).agg(F.sum("n").alias("n")))
+    per_ap = (logs.groupBy("assignment_log_id", "problem_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(settings, "problem_id", "left"))
+    # The three settings side by side become (setting, value) rows, so one
+    # aggregate counts every value of every setting per test.
+    long = per_ap.select("assignment_log_id", "n", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("setting"), F.coalesce(F.col(s), F.lit(-1.0)).alias("v"))
+        for s in NUMERIC_SETTINGS])).alias("x"))
+    per_a = long.groupBy("assignment_log_id", F.col("x.setting").alias("setting"),
+                         F.col("x.v").alias("v")).agg(F.sum("n").alias("n"))
     linked = rels.join(per_a, rels["in_unit_assignment_log_id"] == per_a["assignment_log_id"])
-    modes = None
-    for s in NUMERIC_SETTINGS:
-        counts = linked.groupBy("unit_test_assignment_log_id", s).agg(F.sum("n").alias("n"))
-        mode = counts.groupBy("unit_test_assignment_log_id").agg(
-            F.max_by(F.col(s), F.struct(F.col("n"), -F.col(s))).alias(f"mode_{s}"))
-        modes = mode if modes is None else modes.join(mode, "unit_test_assignment_log_id")
+    counts = linked.groupBy("unit_test_assignment_log_id", "setting", "v").agg(F.sum("n").alias("n"))
+    is_s = {s: F.col("setting") == s for s in NUMERIC_SETTINGS}
+    modes = counts.groupBy("unit_test_assignment_log_id").agg(*[
+        F.max_by(F.when(is_s[s], F.col("v")), F.when(is_s[s], F.struct(F.col("n"), -F.col("v"))))
+        .alias(f"mode_{s}") for s in NUMERIC_SETTINGS])
     pairs = feature_pairs(train, evaluation)
     return pairs.join(modes, "unit_test_assignment_log_id").select(
         "unit_test_assignment_log_id", "problem_id", *[f"mode_{s}" for s in NUMERIC_SETTINGS])

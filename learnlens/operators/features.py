@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml.feature import IDF, PCA, HashingTF, RegexTokenizer, StandardScaler
+import numpy as np
+
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +64,21 @@ def _safe_names(prefix: str, values) -> list[tuple[object, str]]:
     return out
 
 
-def vocabulary(df: DataFrame, column: str) -> list:
-    """Sorted distinct non-null values of a dimension column (a small collect)."""
-    return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct()
-            .orderBy(column).collect()]
+def vocabularies(df: DataFrame, columns) -> dict[str, list]:
+    """Sorted distinct non-null values of several dimension columns, in one small collect."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("x"))
+    rows = pairs.where(F.col("x.v").isNotNull()).select("x.c", "x.v").distinct().collect()
+    out = {c: [] for c in columns}
+    for r in rows:
+        out[r.c].append(r.v)
+    return {c: sorted(v) for c, v in out.items()}
 
 
-def onehot_columns(df: DataFrame, column: str, prefix: str | None = None) -> list:
-    vals = vocabulary(df, column)
-    return [X.indicator(column, v).alias(n) for v, n in _safe_names(prefix or column, vals)]
+def onehot_columns(df: DataFrame, columns) -> list:
+    """One 0/1 column per value of each dimension column, named ``<column>_<value>``."""
+    vocab = vocabularies(df, columns)
+    return [X.indicator(c, v).alias(n) for c in columns for v, n in _safe_names(c, vocab[c])]
 
 
 def sequence_onehot(train: DataFrame, evaluation: DataFrame, assignments: DataFrame,
@@ -81,7 +89,7 @@ def sequence_onehot(train: DataFrame, evaluation: DataFrame, assignments: DataFr
     seq = assignments.select("assignment_log_id", "sequence_id")
     rows = tests.join(seq, "assignment_log_id", "left").join(
         sequences.select("sequence_id", *FOLDER_LEVELS), "sequence_id", "left")
-    cols = [c for lvl in FOLDER_LEVELS for c in onehot_columns(sequences, lvl)]
+    cols = onehot_columns(sequences, FOLDER_LEVELS)
     return rows.select(F.col("assignment_log_id").alias("unit_test_assignment_log_id"),
                        "sequence_id", *cols)
 
@@ -98,36 +106,59 @@ def description_text_vectors(problems: DataFrame, num_features: int = 256) -> Da
 
 def description_vector_pca(problems: DataFrame, train: DataFrame, evaluation: DataFrame,
                            k: int = 32, num_features: int = 256) -> DataFrame:
-    """32 centred principal components of the description vectors, standardised.
-
-    Centring, the PCA fit and the standardisation weigh each problem by its
-    number of score rows (training + evaluation), as a row-level fit would,
-    without materialising repeated vectors: the fit runs on rows replicated
-    by ``explode``, which Spark streams.
+    """The first ``k`` centred principal components of the description vectors, standardised.
+
+    As in a fit on the score-row-level table, each problem weighs by its
+    number of score rows (training + evaluation). The weighted mean and the
+    d x d second-moment matrix (d = hashed vector size, fixed, independent
+    of the data volume) come from one aggregate over the sparse non-zero
+    entries; only that small matrix is decomposed on the driver. Projection
+    is a join of the sparse entries with the d x k loadings. A component's
+    weighted variance is its eigenvalue, so standardising divides by its
+    square root. Signs are fixed so each component's largest loading is
+    positive.
     """
     vec = description_text_vectors(problems, num_features)
     counts = (train.select("problem_id").unionByName(evaluation.select("problem_id"))
               .groupBy("problem_id").agg(F.count(F.lit(1)).alias("n")))
-    weighted = vec.join(counts, "problem_id")
-    rows = weighted.select("text_vector", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_r"))
-    scaler = StandardScaler(inputCol="text_vector", outputCol="centred", withMean=True,
-                            withStd=False).fit(rows)
-    pca = PCA(k=k, inputCol="centred", outputCol="pc").fit(scaler.transform(rows))
-    proj = pca.transform(scaler.transform(weighted)).select(
-        "problem_id", "n", vector_to_array("pc").alias("pc"))
-    stats = proj.agg(F.sum("n").alias("N"),
-                     *[F.sum(F.col("n") * F.col("pc")[i]).alias(f"s{i}") for i in range(k)],
-                     *[F.sum(F.col("n") * F.col("pc")[i] * F.col("pc")[i]).alias(f"q{i}")
-                       for i in range(k)]).first()
-    n_rows = stats["N"] or 1
-    means = [stats[f"s{i}"] / n_rows for i in range(k)]
-    stds = [max(stats[f"q{i}"] / n_rows - means[i] ** 2, 0.0) ** 0.5 for i in range(k)]
-    scales = [s if s > 1e-12 else 1.0 for s in stds]
-    z = F.array(*[(F.col("pc")[i] - F.lit(means[i])) / F.lit(scales[i]) for i in range(k)])
-    # Problems without score rows are projected too, with the same fit.
-    all_proj = pca.transform(scaler.transform(vec)).select(
-        "problem_id", vector_to_array("pc").alias("pc"))
-    return all_proj.select("problem_id", z.alias("description_pca"))
+    entries = (vec.select("problem_id", F.posexplode(vector_to_array("text_vector")).alias("i", "x"))
+               .where(F.col("x") != 0))
+    weighted = entries.join(counts, "problem_id")
+    total = vec.join(counts, "problem_id").agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return vec.select("problem_id", F.array_repeat(F.lit(0.0), k).alias("description_pca"))
+    mean = np.zeros(num_features)
+    for r in weighted.groupBy("i").agg(F.sum(F.col("n") * F.col("x")).alias("s")).collect():
+        mean[r.i] = r.s / total
+    a, b = weighted.alias("a"), weighted.select("problem_id", F.col("i").alias("j"), F.col("x").alias("y"))
+    second = np.zeros((num_features, num_features))
+    for r in (a.join(b, "problem_id").groupBy("i", "j")
+              .agg(F.sum(F.col("n") * F.col("x") * F.col("y")).alias("s")).collect()):
+        second[r.i, r.j] = r.s / total
+    cov = second - np.outer(mean, mean)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:k]
+    vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order]
+    for c in range(vecs.shape[1]):
+        if vecs[np.argmax(np.abs(vecs[:, c])), c] < 0:
+            vecs[:, c] = -vecs[:, c]
+    shift = [float(mean @ vecs[:, c]) for c in range(vecs.shape[1])]
+    scale = [float(np.sqrt(v)) if v > 1e-12 else 1.0 for v in vals]
+    spark = problems.sparkSession
+    # d x k loadings: bounded by the vector size and k, never by the data.
+    loadings = spark.createDataFrame(
+        [(int(i), int(c), float(vecs[i, c])) for i in range(num_features) for c in range(vecs.shape[1])
+         if vecs[i, c] != 0.0], "i int, c int, v double")
+    proj = (entries.join(F.broadcast(loadings), "i").groupBy("problem_id", "c")
+            .agg(F.sum(F.col("x") * F.col("v")).alias("s"))
+            .groupBy("problem_id").agg(F.map_from_entries(F.collect_list(F.struct("c", "s"))).alias("m")))
+    shift_arr = F.array(*[F.lit(x) for x in shift])
+    scale_arr = F.array(*[F.lit(x) for x in scale])
+    z = F.transform(F.sequence(F.lit(0), F.lit(len(shift) - 1)),
+                    lambda c: (F.coalesce(F.element_at(F.col("m"), c), F.lit(0.0)) - shift_arr[c])
+                    / scale_arr[c])
+    return vec.select("problem_id").join(proj, "problem_id", "left").select(
+        "problem_id", z.alias("description_pca"))
 
 
 def problem_features(problems: DataFrame, train: DataFrame, evaluation: DataFrame) -> DataFrame:
@@ -136,9 +167,8 @@ def problem_features(problems: DataFrame, train: DataFrame, evaluation: DataFram
     p = problems.select("problem_id", "problem_type", "problem_multipart_position",
                         "problem_multipart_id", "problem_text_bert_pca",
                         *[X.code_part(c, i).alias(f"skill_code{i}") for i in range(1, 5)])
-    onehots = [col for name in ("problem_type", "problem_multipart_position",
-                                "skill_code1", "skill_code2", "skill_code3", "skill_code4")
-               for col in onehot_columns(p, name)]
+    onehots = onehot_columns(p, ("problem_type", "problem_multipart_position",
+                                 "skill_code1", "skill_code2", "skill_code3", "skill_code4"))
     vec = X.parse_vector("problem_text_bert_pca")
     text_cols = [vec[i].alias(f"problem_text_bert_pca_{i}") for i in range(32)]
     freq = D.multipart_frequency(train, evaluation, problems)

@@ -75,9 +75,14 @@ def _state_dir(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
 
 
 def random_walks(spark: SparkSession, data_dir: str, num_walks: int = 100, walk_length: int = 10,
-                 seed: int = 0) -> DataFrame:
-    """Uniform walks over the teacher-class and student-class graph (resumable)."""
-    state = _state_dir(spark, "class_graph", data_dir, n=num_walks, l=walk_length, s=seed)
+                 seed: int = 0, state_dir: str | None = None) -> DataFrame:
+    """Uniform walks over the teacher-class and student-class graph.
+
+    Resumable: hop outputs go to ``state_dir`` (by default a folder fixed by
+    the input folder and parameters), and a rerun continues after the last
+    finished hop.
+    """
+    state = state_dir or _state_dir(spark, "class_graph", data_dir, n=num_walks, l=walk_length, s=seed)
     return G.random_walks(spark, _class_edges(spark, data_dir), state, num_walks, walk_length, seed)
 
 

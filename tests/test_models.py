@@ -56,3 +56,28 @@ def test_model_job_quality(spark, data_root):
     share = lab.agg(F.avg("label")).first()[0]
     assert auc >= 0.65
     assert acc >= max(share, 1 - share) - 0.01
+
+
+def test_description_pca_equals_row_level_pca(spark, data_root):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+    from learnlens.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    k = 8
+    z = {r.problem_id: r.description_pca for r in FE.description_vector_pca(
+        t.problem_details, t.training_unit_test_scores, t.evaluation_unit_test_scores, k=k, num_features=64)
+        .collect()}
+    vec = {r.problem_id: r.v for r in FE.description_text_vectors(t.problem_details, 64)
+           .select("problem_id", vector_to_array("text_vector").alias("v")).collect()}
+    rows = [r.problem_id for r in t.training_unit_test_scores.select("problem_id")
+            .unionByName(t.evaluation_unit_test_scores.select("problem_id")).collect() if r.problem_id in vec]
+    x = np.array([vec[p] for p in rows])
+    xc = x - x.mean(axis=0)
+    vals, vecs = np.linalg.eigh(xc.T @ xc / len(rows))
+    top = np.argsort(vals)[::-1][:k]
+    want = xc @ vecs[:, top] / np.sqrt(vals[top])
+    got = np.array([z[p] for p in rows])
+    assert np.allclose(got.mean(axis=0), 0, atol=1e-8)
+    assert np.allclose(got.std(axis=0), 1, atol=1e-6)
+    for c in range(k):
+        assert np.allclose(np.abs(got[:, c]), np.abs(want[:, c]), atol=1e-6)
