@@ -81,3 +81,29 @@ def test_description_pca_equals_row_level_pca(spark, data_root):
     assert np.allclose(got.std(axis=0), 1, atol=1e-6)
     for c in range(k):
         assert np.allclose(np.abs(got[:, c]), np.abs(want[:, c]), atol=1e-6)
+
+
+def test_stratified_folds_balance(spark):
+    rows = [(i, 1 if i % 10 < 7 else 0) for i in range(1000)]
+    df = M.stratified_folds(spark.createDataFrame(rows, "x int, label int"), "label", k=5)
+    counts = {(r.label, r.fold): r.n for r in df.groupBy("label", "fold").agg(F.count("*").alias("n")).collect()}
+    assert sorted(counts.values()) == [60] * 5 + [140] * 5
+
+
+def test_model_search_runs_small(spark):
+    import random as _r
+    from pyspark.ml.functions import array_to_vector
+    rnd = _r.Random(2)
+    rows = []
+    for _ in range(200):
+        a, b = rnd.random(), rnd.random()
+        rows.append(([a, b], float(a + 0.2 * rnd.random() > 0.6)))
+    df = spark.createDataFrame(rows, "f array<double>, label double").select(
+        array_to_vector("f").alias("features"), "label")
+    space = M.model_space(2)
+    for name, (_, draw) in space.items():
+        params = draw(_r.Random(0))
+        assert params["seed"] == 0
+    found = M.model_search(df, draws=2, folds=2, families=["rf"], parallelism=2)
+    model, params, auc = found["rf"]
+    assert 0.5 < auc <= 1.0 and "numTrees" in params
