@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.operators import graph as G
-from learnlens.session import work_path
+from learnlens.session import list_names, path_exists, work_path
 from learnlens.sources.tables import Tables
 
 
@@ -94,9 +96,27 @@ def _entity_walks(spark: SparkSession, data_dir: str, num_walks: int = 100, walk
 
 
 def entity_node_vectors(spark: SparkSession, data_dir: str, dim: int = 32) -> DataFrame:
-    """Node vectors of the whole entity graph, written once and read back."""
-    vecs = G.node_vectors(_entity_walks(spark, data_dir), dim=dim)
-    return _written(spark, vecs, "node_vectors")
+    """Node vectors of the whole entity graph.
+
+    Trained once per input folder and size and kept in the shared folder:
+    later jobs (vector datasets, text export) and reruns read that table
+    instead of training again.
+    """
+    folder = _state_dir(spark, "entity_vectors", data_dir, d=dim)
+    done = _finished_attempt(spark, folder)
+    if done is None:
+        done = os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
+        G.node_vectors(_entity_walks(spark, data_dir), dim=dim).write.parquet(done)
+    return spark.read.parquet(done)
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A completely written attempt folder under ``folder``, if any."""
+    for name in sorted(list_names(spark, folder)):
+        path = os.path.join(folder, name)
+        if name.startswith("attempt-") and path_exists(spark, os.path.join(path, "_SUCCESS")):
+            return path
+    return None
 
 
 def node_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
