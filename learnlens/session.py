@@ -87,3 +87,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder on the (possibly distributed) file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -21,14 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlens.functions.exprs import ACTIONS, count_if
+from learnlens.session import is_dir
 from learnlens.sources.tables import SCHEMAS
 
 
 def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The action log as a stream; ``source`` is a folder of log files or one file."""
+    """The action log as a stream; ``source`` is a folder of log files or one file.
+
+    A single file is read through its folder with a file-name filter, since
+    the file source watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS["action_logs"]).option("maxFilesPerTrigger",
                                                                     files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if not is_dir(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
