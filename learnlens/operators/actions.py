@@ -169,7 +169,10 @@ def setting_modes_per_test(train: DataFrame, evaluation: DataFrame, rels: DataFr
     joined to the pairs.
     """
     settings = problem_settings(logs)
-    per_ap = (logs.groupBy("assignment_log_id", "problem_id").agg(F.count(F.lit(1)).alias("n"))
+    # The same (assignment, problem) reduction as the action counts, so a plan
+    # holding both shuffles the log once and reuses the exchange.
+    per_ap = (assignment_problem_counts(logs)
+              .select("assignment_log_id", "problem_id", F.col("n_rows").alias("n"))
               .join(settings, "problem_id", "left"))
     # The three settings side by side become (setting, value) rows, so one
     # aggregate counts every value of every setting per test.
