@@ -24,21 +24,33 @@ _COUNTS = ("action_hint_requested", "action_explanation_requested", "action_answ
 
 
 def tutoring_rates(scores: DataFrame, rels: DataFrame, logs: DataFrame,
-                   problems: DataFrame) -> DataFrame:
+                   problems: DataFrame, live_tutor_set: str = "video") -> DataFrame:
     """Per (unit test, problem): requested/offered tutoring rates of its linked practice.
 
     Counts are per score-row copy; P (number_of_problems) is the number of
-    distinct practice problems; V is problem_started rows on video problems.
+    distinct practice problems; V is problem_started rows on video problems
+    (those with a skill-video request anywhere in the log). The live-tutor
+    rate divides by V as well by default; ``live_tutor_set="live"`` divides
+    by problem_started rows on problems with a live-tutor request instead.
     """
     ap = A.assignment_problem_counts(logs)
     video = A.video_problems(logs).withColumn("is_video", F.lit(True))
-    per_a = (ap.join(video, "problem_id", "left")
-             .groupBy("assignment_log_id")
+    live = (logs.where((F.col("action") == "live_tutor_requested") & F.col("problem_id").isNotNull())
+            .select("problem_id").distinct().withColumn("is_live", F.lit(True)))
+    flagged = ap.join(video, "problem_id", "left")
+    if live_tutor_set == "live":
+        flagged = flagged.join(live, "problem_id", "left")
+    elif live_tutor_set == "video":
+        flagged = flagged.withColumn("is_live", F.col("is_video"))
+    else:
+        raise ValueError("live_tutor_set is 'video' or 'live'")
+    started = F.col("action_problem_started")
+    per_a = (flagged.groupBy("assignment_log_id")
              .agg(*[F.sum(c).alias(c) for c in _COUNTS],
                   *[F.sum(c).alias(c) for c in A.RAW_KIND_COLS],
-                  F.sum(F.when(F.col("is_video"), F.col("action_problem_started")).otherwise(0))
-                  .alias("video_started")))
-    cols = (*_COUNTS, *A.RAW_KIND_COLS, "video_started")
+                  F.sum(F.when(F.col("is_video"), started).otherwise(0)).alias("video_started"),
+                  F.sum(F.when(F.col("is_live"), started).otherwise(0)).alias("live_started")))
+    cols = (*_COUNTS, *A.RAW_KIND_COLS, "video_started", "live_started")
     sums = A.per_test_sums(rels, per_a, cols)
     distinct_problems = (rels.join(ap.where(F.col("problem_id").isNotNull())
                                    .select("assignment_log_id", "problem_id"),
@@ -68,7 +80,7 @@ def tutoring_rates(scores: DataFrame, rels: DataFrame, logs: DataFrame,
         X.clip1(X.ratio(c("action_answer_requested"), c("raw_tutoring_answer"))).alias("answer_requested"),
         X.ratio(requested, p).alias("total_req_tutoring"),
         X.ratio(c("action_skill_related_video_requested"), c("video_started")).alias("skill_video_requested"),
-        X.ratio(c("action_live_tutor_requested"), c("video_started")).alias("live_tutor_requested"),
+        X.ratio(c("action_live_tutor_requested"), c("live_started")).alias("live_tutor_requested"),
         X.clip1(X.ratio(c("action_correct_response"), p)).alias("correct_response"),
         X.clip1(X.ratio(c("action_wrong_response"), p)).alias("wrong_response"),
     )

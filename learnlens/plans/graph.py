@@ -95,15 +95,15 @@ def _entity_walks(spark: SparkSession, data_dir: str, num_walks: int = 100, walk
     return G.random_walks(spark, edges, state, num_walks, walk_length, seed)
 
 
-def entity_node_vectors(spark: SparkSession, data_dir: str, dim: int = 32) -> DataFrame:
+def entity_node_vectors(spark: SparkSession, data_dir: str, dim: int = 32, reuse: bool = True) -> DataFrame:
     """Node vectors of the whole entity graph.
 
     Trained once per input folder and size and kept in the shared folder:
     later jobs (vector datasets, text export) and reruns read that table
-    instead of training again.
+    instead of training again. ``reuse=False`` trains a fresh attempt.
     """
     folder = _state_dir(spark, "entity_vectors", data_dir, d=dim)
-    done = _finished_attempt(spark, folder)
+    done = _finished_attempt(spark, folder) if reuse else None
     if done is None:
         done = os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
         G.node_vectors(_entity_walks(spark, data_dir), dim=dim).write.parquet(done)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.functions.exprs import ACTIONS, ASSIGNMENT_ACTIONS
-from learnlens.sources.tables import ACTIVITY_TABLES, SCHEMAS, load, table_path
+from learnlens.sources.tables import ACTIVITY_TABLES, SCHEMAS, load, table_format, table_path
 
 
 class SchemaMismatch(ValueError):
@@ -23,6 +23,18 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail unless the raw table has every declared column with its declared type.
+
+    Parquet types come from the footers. CSV has only a header, so names are
+    checked here and values are parsed strictly (FAILFAST) when read.
+    """
+    fmt = table_format(spark, data_dir, name)
+    if fmt == "csv":
+        header = spark.read.option("header", True).csv(table_path(data_dir, name, "csv")).columns
+        missing = [f.name for f in SCHEMAS[name] if f.name not in header]
+        if missing:
+            raise SchemaMismatch(f"{name}: columns {missing} are missing")
+        return
     found = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
     for field in SCHEMAS[name]:
         if field.name not in found:

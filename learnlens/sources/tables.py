@@ -47,28 +47,58 @@ SCHEMAS: dict[str, T.StructType] = {
 
 ACTIVITY_TABLES = tuple(SCHEMAS)
 
-
-def table_path(base_dir: str, name: str) -> str:
-    """Location of one table inside a data folder (``<dir>/<name>.parquet``)."""
-    return os.path.join(base_dir, f"{name}.parquet")
-
-
-def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one activity table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+# Tables that do not grow with the activity volume.
+DIMENSIONS = ("problem_details", "sequence_details")
+
+
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of one table inside a data folder (``<dir>/<name>.<fmt>``)."""
+    return os.path.join(base_dir, f"{name}.{fmt}")
+
+
+def table_format(spark: SparkSession, base_dir: str, name: str) -> str:
+    """``parquet`` when ``<name>.parquet`` exists in the folder, else ``csv`` if ``<name>.csv`` does."""
+    from learnlens.session import path_exists
+    if path_exists(spark, table_path(base_dir, name, "parquet")):
+        return "parquet"
+    if path_exists(spark, table_path(base_dir, name, "csv")):
+        return "csv"
+    raise FileNotFoundError(f"no {name}.parquet or {name}.csv in {base_dir}")
+
+
+def load(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one activity table with its declared schema.
+
+    Parquet is read directly; CSV (header line, ISO timestamps, empty field =
+    NULL) is read with the same schema, so both give identical frames.
+    """
+    fmt = fmt or table_format(spark, base_dir, name)
+    path = table_path(base_dir, name, fmt)
+    if fmt == "csv":
+        # Blanks inside values are data (odd action spellings), so nothing is trimmed.
+        reader = (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST")
+                  .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
+        if name in DIMENSIONS:
+            # Free-text fields may hold quoted line breaks. Only the small
+            # dimension files are read whole; large tables stay splittable.
+            reader = reader.option("multiLine", True)
+        return reader.csv(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
     """Lazy accessor: ``Tables(spark, dir).action_logs`` reads on first use."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, fmt: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load(self.spark, self.base_dir, name)
+            self._cache[name] = load(self.spark, self.base_dir, name, self.fmt)
         return self._cache[name]

@@ -80,3 +80,22 @@ def test_duration_quantiles_rank_bound(spark, data_root):
             hi = sum(1 for x in vals if x <= v)
             target = q * len(vals)
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+
+
+def test_csv_tables_give_the_same_results(spark, data_root):
+    from learnlens.plans import practice, report
+    from learnlens.sources.tables import ACTIVITY_TABLES
+    src = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="csvtables-")
+    t = Tables(spark, src)
+    for name in ACTIVITY_TABLES:
+        (getattr(t, name).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(table_path(folder, name, "csv")))
+    for job in (report.avg_score_by_grade, practice.action_counts_per_test, report.topic_score_mean):
+        a = sorted(job(spark, src).collect())
+        b = sorted(job(spark, folder).collect())
+        assert a == b
+    counts = {r.table_name: r.rows_kept for r in I.ingest_activity_tables(
+        spark, folder, tempfile.mkdtemp(prefix="ingest-")).collect()}
+    assert counts["action_logs"] > 0
