@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Private work folders of local-mode sessions started without the setting.
+_local_roots: dict[str, str] = {}
 
 
 def build_session(app_name: str = "learnlens", master: str | None = None,
@@ -44,20 +46,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and state.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session runs in local mode, a new private folder is made and registered;
+    session runs in local mode, a new private folder is made and kept for the
+    rest of the application;
     on a cluster an unset value is an error, because a machine-local folder
     would not survive the loss of an executor.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{_CHECKPOINT_KEY} is not set; point it at a folder all executors share")
-        root = tempfile.mkdtemp(prefix="learnlens-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        # A core setting cannot be changed on a running session, so the
+        # private folder is remembered per application instead.
+        if sc.applicationId not in _local_roots:
+            _local_roots[sc.applicationId] = tempfile.mkdtemp(prefix="learnlens-")
+        root = _local_roots[sc.applicationId]
+    sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,8 +13,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="learnlens-test-"))
+    # Without a configured spark.checkpoint.dir the library makes a private
+    # folder for a local session.
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
