@@ -190,17 +190,22 @@ def setting_one_features(train, evaluation, scores, rels, logs, assignments, seq
     filled. Feature NULLs become ``fill`` as the last step.
     """
     wide = feature_rows(train, evaluation, rels, logs, assignments, sequences, problems, require_logs)
-    ev = (evaluation.select(F.col("assignment_log_id").alias("unit_test_assignment_log_id"),
-                            "problem_id", F.col("id").cast("bigint"))
-          .join(scores.select(F.col("assignment_log_id").alias("unit_test_assignment_log_id"),
-                              "problem_id", F.col("score").alias("true_score")),
-                ["unit_test_assignment_log_id", "problem_id"]))
-    tr = wide.where(F.col("score").isNotNull()).withColumn("id", F.lit(None).cast("bigint")) \
-        .withColumn("split", F.lit("train"))
-    es = (wide.where(F.col("score").isNull()).drop("score")
-          .join(ev, ["unit_test_assignment_log_id", "problem_id"])
-          .withColumnRenamed("true_score", "score").withColumn("split", F.lit("eval")))
-    out = tr.unionByName(es)
+    ev = (evaluation.select(F.col("assignment_log_id").alias("ev_test"),
+                            F.col("problem_id").alias("ev_problem"), F.col("id").cast("bigint").alias("ev_id"))
+          .join(scores.select(F.col("assignment_log_id").alias("ev_test"),
+                              F.col("problem_id").alias("ev_problem"), F.col("score").alias("true_score")),
+                ["ev_test", "ev_problem"]))
+    # One pass over the wide rows: a training row (score known) matches no
+    # evaluation row; an evaluation row takes one output row per evaluation
+    # id with its true score, and is dropped when it has none.
+    is_eval = wide["score"].isNull()
+    keys = ((wide["unit_test_assignment_log_id"] == ev["ev_test"])
+            & (wide["problem_id"] == ev["ev_problem"]) & is_eval)
+    j = wide.join(ev, keys, "left").where(~is_eval | ev["ev_test"].isNotNull())
+    out = j.select(*[c for c in wide.columns if c != "score"],
+                   F.coalesce(wide["score"], ev["true_score"]).alias("score"),
+                   F.col("ev_id").alias("id"),
+                   F.when(is_eval, F.lit("eval")).otherwise(F.lit("train")).alias("split"))
     feats = feature_columns(out)
     return out.select(*ID_COLS, *[F.coalesce(F.col(f).cast("double"), F.lit(fill)).alias(f)
                                   for f in feats])
