@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from learnlens.functions import exprs as X
 from learnlens.operators import actions as A
 from learnlens.operators import descriptive as D
+from learnlens.session import work_path
 
 ID_COLS = ("unit_test_assignment_log_id", "problem_id", "student_id", "teacher_id", "class_id",
            "sequence_id", "id", "split", "score")
@@ -108,33 +109,54 @@ def description_vector_pca(problems: DataFrame, train: DataFrame, evaluation: Da
                            k: int = 32, num_features: int = 256) -> DataFrame:
     """The first ``k`` centred principal components of the description vectors, standardised.
 
-    As in a fit on the score-row-level table, each problem weighs by its
-    number of score rows (training + evaluation). The weighted mean and the
-    d x d second-moment matrix (d = hashed vector size, fixed, independent
-    of the data volume) come from one aggregate over the sparse non-zero
-    entries; only that small matrix is decomposed on the driver. Projection
-    is a join of the sparse entries with the d x k loadings. A component's
-    weighted variance is its eigenvalue, so standardising divides by its
-    square root. Signs are fixed so each component's largest loading is
-    positive.
+    As in a fit on the score-row-level table, each problem row weighs by its
+    problem's number of score rows (training + evaluation). The text
+    vectors are computed once and written as one row per problem row: a row
+    id, the weight and the non-zero (index, value) entries. From that table
+    one aggregate gives the total weight, the weighted mean and the d x d
+    second-moment matrix (d = hashed vector size, fixed, independent of the
+    data volume; each row adds the products of its own non-zero entries, at
+    most d * d); only that small matrix reaches the driver and is
+    decomposed there. Projection joins the entries with the d loading rows
+    and sums per row id. A component's weighted variance is its eigenvalue,
+    so standardising divides by its square root. Signs are fixed so each
+    component's largest loading is positive.
     """
+    spark = problems.sparkSession
     vec = description_text_vectors(problems, num_features)
     counts = (train.select("problem_id").unionByName(evaluation.select("problem_id"))
               .groupBy("problem_id").agg(F.count(F.lit(1)).alias("n")))
-    entries = (vec.select("problem_id", F.posexplode(vector_to_array("text_vector")).alias("i", "x"))
-               .where(F.col("x") != 0))
-    weighted = entries.join(counts, "problem_id")
-    total = vec.join(counts, "problem_id").agg(F.sum("n")).first()[0] or 0
+    arr = vector_to_array("text_vector")
+    nz = F.filter(F.arrays_zip(F.sequence(F.lit(0), F.lit(num_features - 1)).alias("i"), arr.alias("x")),
+                  lambda e: e["x"] != 0)
+    path = work_path(spark, "description_vectors", unique=True)
+    (vec.join(counts, "problem_id", "left")
+     .select(F.monotonically_increasing_id().alias("rid"), "problem_id",
+             F.coalesce(F.col("n"), F.lit(0)).alias("n"), nz.alias("nz"))
+     .write.parquet(path))
+    rows = spark.read.parquet(path)
+    entries = rows.select("rid", "n", F.explode("nz").alias("e")).select(
+        "rid", "n", F.col("e.i").alias("i"), F.col("e.x").alias("x"))
+    # (-1, -1): total weight; (i, -1): weighted sums; (i, j): weighted products.
+    total_part = rows.select(F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.col("n").cast("double").alias("s"))
+    mean_part = entries.select("i", F.lit(-1).alias("j"), (F.col("n") * F.col("x")).alias("s"))
+    second_part = (rows.where(F.col("n") > 0)
+                   .select("n", "nz", F.explode("nz").alias("a"))
+                   .select("n", "a", F.explode("nz").alias("b"))
+                   .select(F.col("a.i").alias("i"), F.col("b.i").alias("j"),
+                           (F.col("n") * F.col("a.x") * F.col("b.x")).alias("s")))
+    stats = (total_part.unionByName(mean_part).unionByName(second_part)
+             .groupBy("i", "j").agg(F.sum("s").alias("s")).collect())
+    total = next((r.s for r in stats if r.i == -1), None) or 0
     if total == 0:
-        return vec.select("problem_id", F.array_repeat(F.lit(0.0), k).alias("description_pca"))
+        return rows.select("problem_id", F.array_repeat(F.lit(0.0), k).alias("description_pca"))
     mean = np.zeros(num_features)
-    for r in weighted.groupBy("i").agg(F.sum(F.col("n") * F.col("x")).alias("s")).collect():
-        mean[r.i] = r.s / total
-    a, b = weighted.alias("a"), weighted.select("problem_id", F.col("i").alias("j"), F.col("x").alias("y"))
     second = np.zeros((num_features, num_features))
-    for r in (a.join(b, "problem_id").groupBy("i", "j")
-              .agg(F.sum(F.col("n") * F.col("x") * F.col("y")).alias("s")).collect()):
-        second[r.i, r.j] = r.s / total
+    for r in stats:
+        if r.i >= 0 and r.j == -1:
+            mean[r.i] = r.s / total
+        elif r.i >= 0:
+            second[r.i, r.j] = r.s / total
     cov = second - np.outer(mean, mean)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
@@ -142,22 +164,17 @@ def description_vector_pca(problems: DataFrame, train: DataFrame, evaluation: Da
     for c in range(vecs.shape[1]):
         if vecs[np.argmax(np.abs(vecs[:, c])), c] < 0:
             vecs[:, c] = -vecs[:, c]
-    shift = [float(mean @ vecs[:, c]) for c in range(vecs.shape[1])]
+    kk = vecs.shape[1]
+    shift = [float(mean @ vecs[:, c]) for c in range(kk)]
     scale = [float(np.sqrt(v)) if v > 1e-12 else 1.0 for v in vals]
-    spark = problems.sparkSession
-    # d x k loadings: bounded by the vector size and k, never by the data.
-    loadings = spark.createDataFrame(
-        [(int(i), int(c), float(vecs[i, c])) for i in range(num_features) for c in range(vecs.shape[1])
-         if vecs[i, c] != 0.0], "i int, c int, v double")
-    proj = (entries.join(F.broadcast(loadings), "i").groupBy("problem_id", "c")
-            .agg(F.sum(F.col("x") * F.col("v")).alias("s"))
-            .groupBy("problem_id").agg(F.map_from_entries(F.collect_list(F.struct("c", "s"))).alias("m")))
-    shift_arr = F.array(*[F.lit(x) for x in shift])
-    scale_arr = F.array(*[F.lit(x) for x in scale])
-    z = F.transform(F.sequence(F.lit(0), F.lit(len(shift) - 1)),
-                    lambda c: (F.coalesce(F.element_at(F.col("m"), c), F.lit(0.0)) - shift_arr[c])
-                    / scale_arr[c])
-    return vec.select("problem_id").join(proj, "problem_id", "left").select(
+    # d loading rows of k values: bounded by the vector size and k, never by the data.
+    loadings = spark.createDataFrame([(int(i), [float(x) for x in vecs[i]]) for i in range(num_features)],
+                                     "i int, w array<double>")
+    proj = (entries.join(F.broadcast(loadings), "i").groupBy("rid")
+            .agg(*[F.sum(F.col("x") * F.col("w")[c]).alias(f"s{c}") for c in range(kk)]))
+    z = F.array(*[(F.coalesce(F.col(f"s{c}"), F.lit(0.0)) - F.lit(shift[c])) / F.lit(scale[c])
+                  for c in range(kk)])
+    return rows.select("rid", "problem_id").join(proj, "rid", "left").select(
         "problem_id", z.alias("description_pca"))
 
 
