@@ -65,12 +65,12 @@ class LanguageModel:
 
 
 def fit(texts: list[str], langs: list[str], buckets: int = 1 << 16, dim: int = 16, epochs: int = 5,
-        rate: float = 0.5, wrong_share: float = 0.01, seed: int = 7) -> LanguageModel:
+        rate: float = 0.5, reject_below: float = 0.5, seed: int = 7) -> LanguageModel:
     """Train by stochastic gradient descent, then calibrate on every tenth example, which training leaves out.
 
-    Calibration picks the temperature with the least log loss, and the lowest rejection
-    bound at which no more than ``wrong_share`` of the accepted examples are wrong. So
-    clear texts are never rejected for being less certain than others.
+    Calibration picks the temperature with the least log loss, so that a probability of 0.7
+    is right about seven times in ten. A text is rejected if its best language has less than
+    ``reject_below``: at 0.5, when it is more likely wrong than right.
     """
     names = sorted(set(langs))
     if not names:
@@ -100,13 +100,7 @@ def fit(texts: list[str], langs: list[str], buckets: int = 1 << 16, dim: int = 1
     truth = y[held]
     loss = {t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in np.geomspace(0.2, 5, 33)}
     temperature = float(min(loss, key=loss.get))
-    p = _softmax(logits / temperature)
-    sure = np.argsort(-p.max(axis=1), kind="stable")
-    errors = np.cumsum(p.argmax(axis=1)[sure] != truth[sure]) / np.arange(1, len(sure) + 1)
-    accepted = np.flatnonzero(errors <= wrong_share)
-    bound = 0.0 if len(accepted) and accepted[-1] == len(sure) - 1 else float(
-        p.max(axis=1)[sure[accepted[-1]]]) if len(accepted) else 1.0
-    return LanguageModel(names, emb, w, temperature, bound)
+    return LanguageModel(names, emb, w, temperature, reject_below)
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
