@@ -117,28 +117,30 @@ class RecurrentModel:
         group, parts = self._by_class(flat)
         wrong = np.exp(_log_softmax(states @ a["to_class"] + a["class_bias"]))
         wrong[np.arange(len(flat)), group] -= 1
-        grad = {k: np.zeros_like(v) for k, v in a.items()}
-        grad["to_class"], grad["class_bias"] = states.T @ wrong, wrong.sum(axis=0)
+        self.squares = self.squares or {k: np.full_like(v, 1e-3) for k, v in a.items()}
+        changes = [("to_class", ..., states.T @ wrong), ("class_bias", ..., wrong.sum(axis=0))]
         back = wrong @ a["to_class"].T
         for c, at in parts:
             wrong = np.exp(_log_softmax(states[at] @ a["to_word"][c] + a["word_bias"][c]))
             wrong[np.arange(len(at)), flat[at] % self.width] -= 1
-            grad["to_word"][c], grad["word_bias"][c] = states[at].T @ wrong, wrong.sum(axis=0)
+            changes += [("to_word", c, states[at].T @ wrong), ("word_bias", c, wrong.sum(axis=0))]
             back[at] += wrong @ a["to_word"][c].T
-        back, later = back.reshape(*y.shape, n), np.zeros_like(h)
+        back, later, state = back.reshape(*y.shape, n), np.zeros_like(h), np.zeros_like(a["state"])
+        used, place = np.unique(x, return_inverse=True)
+        place, rows = place.reshape(x.shape), np.zeros((len(used), 3 * n), np.float32)
         for t in range(len(x) - 1, -1, -1):
             old, z, r, new, inner = steps[t]
             dh = back[t] + later
             dn = dh * (1 - z) * (1 - new * new)
             dz, dr = dh * (old - new) * z * (1 - z), dn * inner * r * (1 - r)
             da = np.concatenate((dz, dr, dn * r), axis=1)
-            np.add.at(grad["inputs"], x[t], np.concatenate((dz, dr, dn), axis=1))
-            grad["state"] += old.T @ da
+            np.add.at(rows, place[t], np.concatenate((dz, dr, dn), axis=1))
+            state += old.T @ da
             later = dh * z + da @ a["state"].T
-        self.squares = self.squares or {k: np.full_like(v, 1e-3) for k, v in a.items()}
-        for k, g in grad.items():
-            self.squares[k] += g * g
-            a[k] -= np.float32(rate) * g / np.sqrt(self.squares[k])
+        # Only the classes and inputs that occur have a gradient; the rest stays as it is.
+        for k, at, g in [*changes, ("state", ..., state), ("inputs", used, rows)]:
+            self.squares[k][at] += g * g
+            a[k][at] -= np.float32(rate) * g / np.sqrt(self.squares[k][at])
         return h
 
     def packed(self) -> bytes:

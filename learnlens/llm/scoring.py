@@ -134,8 +134,8 @@ def train(docs: DataFrame, lexicon: Lexicon, text: str = "text", key: str = "doc
             mine = mine or RecurrentModel({k: np.zeros(s, np.float32) for k, s in shapes.items()}).unpacked(start.value[0])
             for at in range(0, len(batch), 500):
                 tokens, ahead = _passages(list(batch[text].iloc[at:at + 500]), shared.value, known, size, share)
-                for i in range(0, len(ahead), lanes):
-                    mine.learn(tokens[:, i:i + lanes], ahead[i:i + lanes], rate=0.01)
+                for i in range(0, len(ahead), 4 * lanes):
+                    mine.learn(tokens[:, i:i + 4 * lanes], ahead[i:i + 4 * lanes], rate=0.01)
                 seen += len(ahead)
         if mine:
             yield pd.DataFrame({"weight": [float(seen)], "model": [mine.packed()]})
