@@ -5,9 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterable
-
-import numpy as np
+from array import array
+from collections.abc import Callable
 
 # A single blank between two characters that are no white space always starts a new token, so the text
 # on either side can be encoded on its own, each later part with its blank in front.
@@ -28,11 +27,11 @@ def chunks(text: str) -> list[str]:
 class ChunkIds:
     """Encodes texts by their chunks and remembers the ids of up to ``most`` chunks.
 
-    ``encode`` turns a list of strings into a list of id sequences. Ids are kept
-    as little-endian unsigned 32-bit integers, ready to be joined.
+    ``encode`` turns strings into their ids, packed as little-endian unsigned
+    32-bit integers and so ready to be joined.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 500_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
@@ -44,7 +43,7 @@ class ChunkIds:
             if len(self.known) > self.most:
                 self.known.clear()
             new = list(set().union(*(p[1:] for p in parts)).difference(self.known))
-            packed = [np.array(x, dtype="<u4").tobytes() for x in self.encode([" " + c for c in new] + [p[0] for p in parts])]
+            packed = self.encode([" " + c for c in new] + [p[0] for p in parts])
             self.known.update(zip(new, packed))
             find = self.known.__getitem__
             out += [first + b"".join(map(find, p[1:])) for first, p in zip(packed[len(new):], parts)]
@@ -60,4 +59,4 @@ def library_ids(path: str) -> ChunkIds:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return ChunkIds(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    return ChunkIds(lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])

@@ -25,6 +25,7 @@ from learnlens.llm.byte_pairs import ChunkIds, tokenizer_file
 # The pre-tokenizer's pattern and its printable stand-ins for bytes, fixed by the tokenizer file's format.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_NO_PAIR = np.iinfo(np.int64).max
 _STAND_IN = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
 
@@ -41,6 +42,9 @@ class PairMerger:
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[vocab[a], vocab[b]] = rank, vocab[a + b]
+        ranked = sorted((a << 32 | b, rank, i) for (a, b), (rank, i) in self.merges.items())
+        self.pair_keys, self.pair_ranks = (np.array([r[k] for r in ranked], dtype=np.int64) for k in (0, 1))
+        self.made = np.array([i for _, i in sorted(self.merges.values())], dtype=np.int64)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, i in vocab.items():
@@ -68,6 +72,61 @@ class PairMerger:
             ids = out
         return ids
 
+    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        key = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], _NO_PAIR)
+
+    def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for many pieces side by side: all ids in a row, and the number of ids of each piece."""
+        ids = np.array(self.first)[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        owner, done = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]), []
+        rank = np.full(len(ids), _NO_PAIR)
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        rank[inside] = self._ranks(ids[inside], ids[inside + 1])
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(ids))))
+            live = best != _NO_PAIR
+            if not live.all():
+                done.append((owner[~live], ids[~live]))
+                ids, owner, rank, best = ids[live], owner[live], rank[live], best[live]
+            hit = rank == best
+            if (hit[1:] & hit[:-1]).any():
+                # Neighbouring pairs overlap in a run of one symbol: from the left, every other one is merged.
+                place = np.arange(len(hit))
+                first = np.maximum.accumulate(np.where(hit & ~np.append(False, hit[:-1]), place, 0))
+                hit &= (place - first) % 2 == 0
+            at = np.flatnonzero(hit)
+            ids[at] = self.made[rank[at]]
+            keep = np.ones(len(ids), dtype=bool)
+            keep[at + 1] = False
+            ids, owner, rank = ids[keep], owner[keep], rank[keep]
+            at -= np.arange(len(at))
+            near = np.concatenate((at, at[at > 0] - 1))
+            rank[near] = _NO_PAIR
+            near = near[near + 1 < len(ids)]
+            near = near[owner[near] == owner[near + 1]]
+            rank[near] = self._ranks(ids[near], ids[near + 1])
+        owner, ids = (np.concatenate([d[k] for d in done] or [np.zeros(0, np.int64)]) for k in (0, 1))
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` for many short texts, as packed 4-byte ids."""
+        pieces, count, out = [], [], {}
+        for i, t in enumerate(texts):
+            if self.split.search(t):
+                out[i] = np.array(self.encode(t), dtype="<u4").tobytes()
+                found = []
+            else:
+                found = [t] if t.isalpha() or t[:1] == " " and t[1:].isalpha() else _PIECES.findall(t)
+            count.append(len(found))
+            pieces += found
+        ids, sizes = self.merge_all([p.encode() for p in pieces])
+        packed, ends = ids.astype("<u4").tobytes(), 4 * np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(count))]
+        ends = ends.tolist()
+        return [out.get(i, packed[a:b]) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
+
     def encode(self, text: str) -> list[int]:
         """Ids of any text: special tokens first, then pieces, each merged exactly."""
         ids, at = [], 0
@@ -162,9 +221,9 @@ def publish_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> st
     """Compile words, each with a blank in front, and hand the file to all executors; returns its name."""
     merger = PairMerger(tokenizer)
     entries = sorted((" " + w).encode() for w in set(words))
-    ids = [merger.encode(w.decode()) for w in entries]
+    ids = [np.frombuffer(x, dtype="<u4") for x in merger.encode_all([w.decode() for w in entries])]
     arrays = build_automaton(entries) | {
-        "ids": np.array([i for x in ids for i in x], dtype=np.int64),
+        "ids": np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64),
         "ends": np.cumsum([0, *map(len, ids)], dtype=np.int64)}
     # Eight lengths, then the arrays, all as 8-byte integers, so that the file can be mapped as it is.
     names = sorted(arrays)
@@ -194,8 +253,9 @@ def _chunk_ids(lexicon: str, tokenizer: str) -> ChunkIds:
 
     def encode(new: list[str]) -> list:
         places = look_up(arrays, [w.encode() for w in new]).tolist()
-        return [arrays["ids"][arrays["ends"][p]:arrays["ends"][p + 1]] if p >= 0 else merger.encode(w)
-                for w, p in zip(new, places)]
+        unseen = iter(merger.encode_all([w for w, p in zip(new, places) if p < 0]))
+        return [next(unseen) if p < 0 else arrays["ids"][arrays["ends"][p]:arrays["ends"][p + 1]].astype("<u4").tobytes()
+                for p in places]
 
     return ChunkIds(encode)
 
