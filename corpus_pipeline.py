@@ -39,9 +39,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and the length of the text that they decode to."""
-    coded = transcode(docs, lambda ids, decoded: (len(ids), len(decoded), ids.astype("int32")),
-                      "n_tokens long, decoded_chars long, ids array<int>")
+    """Each document's token ids, as little-endian 2-byte integers, and the length of the text that they decode to."""
+    coded = transcode(docs, lambda ids, decoded: (len(ids), len(decoded), ids.astype("<u2").tobytes()),
+                      "n_tokens long, decoded_chars long, ids binary")
     return coded.select("doc_id", "lang", "source", "coded.*")
 
 

@@ -31,7 +31,7 @@ class ChunkIds:
     32-bit integers and so ready to be joined.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 300_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
