@@ -5,29 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Teachers whose estimate is below this are recounted exactly; HyperLogLog++
-# at 1% relative error is far inside 5% above it.
-EXACT_BELOW = 200
 
+def approx_students_per_teacher(assignments: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct students per teacher from one theta sketch each.
 
-def approx_students_per_teacher(assignments: DataFrame, rsd: float = 0.01,
-                                exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct students per teacher: a sketch estimate, exact for small teachers.
-
-    The sketch is one partially aggregated pass. Teachers with a small
-    estimate are recounted from their distinct (teacher, student) pairs,
-    which are few by definition, so a large teacher never needs its full
-    distinct set in one task.
+    A sketch keeps up to 2 ** ``log_entries`` hashes: counts below that are exact,
+    larger ones within about one percent, in a single partially aggregated pass.
     """
-    rows = assignments.where(F.col("teacher_id").isNotNull()).select("teacher_id", "student_id")
-    est = rows.groupBy("teacher_id").agg(
-        F.approx_count_distinct("student_id", rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select("teacher_id")
-    exact = (rows.join(small, "teacher_id", "left_semi").where(F.col("student_id").isNotNull())
-             .distinct().groupBy("teacher_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "teacher_id", "left")
-            .select("teacher_id", F.when(F.col("approx") < exact_below, F.coalesce("exact", F.lit(0)))
-                    .otherwise(F.col("approx")).cast("bigint").alias("n_students")))
+    rows = assignments.where("teacher_id is not null").groupBy("teacher_id")
+    sketch = F.theta_sketch_agg("student_id", log_entries)
+    return rows.agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("n_students"))
 
 
 def approx_duration_quantiles(assignments: DataFrame, sequences: DataFrame,

@@ -58,9 +58,10 @@ def _safe_names(prefix: str, values) -> list[tuple[object, str]]:
     for v in values:
         base = f"{prefix}_{re.sub(r'[^0-9A-Za-z]+', '_', str(v)).strip('_')}"
         name, k = base, 2
-        while name in seen:
+        # Spark resolves column names without regard to case.
+        while name.lower() in seen:
             name, k = f"{base}_{k}", k + 1
-        seen.add(name)
+        seen.add(name.lower())
         out.append((v, name))
     return out
 

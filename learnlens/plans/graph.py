@@ -6,12 +6,17 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.operators import graph as G
-from learnlens.session import list_names, path_exists, work_path
-from learnlens.sources.tables import Tables
+from learnlens.session import file_marks, list_names, path_exists, work_path
+from learnlens.sources.tables import Tables, table_format, table_path
+
+
+def no_vector(dim: int = 32) -> Column:
+    """What stands for a node that the graph does not hold: zeros."""
+    return F.array_repeat(F.lit(0.0).cast("float"), dim)
 
 
 def _base(spark: SparkSession, data_dir: str):
@@ -71,8 +76,16 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.node_degrees(_class_edges(spark, data_dir))
 
 
+# What the graph is built from. Raise the version when the walks or vectors of the same tables change.
+_GRAPH_TABLES = ("training_unit_test_scores", "evaluation_unit_test_scores", "assignment_relationships",
+                 "assignment_details", "action_logs", "sequence_details")
+_STATE_VERSION = 2
+
+
 def _state_dir(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
-    key = hashlib.sha1(repr((kind, data_dir, sorted(params.items()))).encode()).hexdigest()[:16]
+    """A folder for finished work on exactly these files: rewritten tables lead to another one."""
+    files = [file_marks(spark, table_path(data_dir, n, table_format(spark, data_dir, n))) for n in _GRAPH_TABLES]
+    key = hashlib.sha1(repr((_STATE_VERSION, kind, data_dir, files, sorted(params.items()))).encode()).hexdigest()[:16]
     return work_path(spark, "walk_state", key)
 
 
@@ -132,16 +145,19 @@ def node_vector_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def setting_two_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per unit-test row: problem vector followed by student vector, with split and score."""
+    """Per unit-test row: problem vector followed by student vector, with split and score.
+
+    Every row stays; a problem or student without a node vector gets zeros.
+    """
     from learnlens.operators.features import train_eval_split
     t = Tables(spark, data_dir)
     vecs = entity_node_vectors(spark, data_dir)
     rows = train_eval_split(t.training_unit_test_scores, t.evaluation_unit_test_scores,
                             t.unit_test_scores)
-    rows = rows.join(t.assignment_details.select("assignment_log_id", "student_id"), "assignment_log_id")
+    rows = rows.join(t.assignment_details.select("assignment_log_id", "student_id"), "assignment_log_id", "left")
     pv = vecs.select(F.col("node").alias("pnode"), F.col("vector").alias("pvec"))
     sv = vecs.select(F.col("node").alias("snode"), F.col("vector").alias("svec"))
-    j = (rows.join(pv, F.concat(F.lit("prob_"), rows["problem_id"]) == pv["pnode"])
-         .join(sv, F.concat(F.lit("stu_"), rows["student_id"]) == sv["snode"]))
+    j = (rows.join(pv, F.concat(F.lit("prob_"), rows["problem_id"]) == pv["pnode"], "left")
+         .join(sv, F.concat(F.lit("stu_"), rows["student_id"]) == sv["snode"], "left"))
     return j.select("id", "assignment_log_id", "problem_id", "split", "score",
-                    F.concat("pvec", "svec").alias("features"))
+                    F.concat(*[F.coalesce(v, no_vector()) for v in ("pvec", "svec")]).alias("features"))

@@ -86,6 +86,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_marks(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and change time of every file below a path; they differ once the data do."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder on the file system; empty if it is absent."""
     fs, p = _fs(spark, path)

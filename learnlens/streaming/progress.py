@@ -25,17 +25,22 @@ from learnlens.session import is_dir
 from learnlens.sources.tables import SCHEMAS
 
 
-def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The action log as a stream; ``source`` is a folder of log files or one file.
 
     A single file is read through its folder with a file-name filter, since
-    the file source watches folders.
+    the file source watches folders. A batch takes all new files unless
+    ``files_per_trigger`` bounds it.
     """
-    reader = spark.readStream.schema(SCHEMAS["action_logs"]).option("maxFilesPerTrigger",
-                                                                    files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS["action_logs"])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    is_csv = source.rstrip("/").endswith(".csv")
     if not is_dir(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
+    if is_csv:
+        return reader.option("header", True).option("mode", "FAILFAST").option("escape", '"').csv(source)
     return reader.parquet(source)
 
 

@@ -1,11 +1,13 @@
 """Walk, degree and vector-file properties on a made-up graph."""
 
 import os
+import shutil
 import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+import pandas as pd
 from learnlens.operators import graph as G
 
 
@@ -41,7 +43,7 @@ def test_walk_properties_and_resume(spark):
     steps = sorted(n for n in os.listdir(state) if n.startswith("step="))
     assert len(steps) == 10
     again = G.random_walks(spark, edges, state, num_walks=100, walk_length=10, seed=1)
-    assert sorted(os.listdir(state)) == sorted(os.listdir(state))
+    assert sorted(n for n in os.listdir(state) if n.startswith("step=")) == steps
     assert sorted((r.node, r.walk_index, tuple(r.walk)) for r in again.collect()) == \
         sorted((r.node, r.walk_index, tuple(r.walk)) for r in walks)
 
@@ -67,3 +69,25 @@ def test_node_vectors_shape(spark):
     rows = vecs.collect()
     assert len(rows) == 34 and all(len(r.vector) == 8 for r in rows)
     assert vecs.where(F.exists("vector", lambda x: F.isnan(x))).count() == 0
+
+
+def test_interrupted_walks_resume_with_equal_results(spark):
+    """A state folder that lacks the last hops, as after a stop half-way, gives the same walks."""
+    edges, half, whole = _edges(spark), tempfile.mkdtemp(prefix="walks-"), tempfile.mkdtemp(prefix="walks-")
+    G.random_walks(spark, edges, half, num_walks=5, walk_length=4, seed=2)
+    rows = [sorted(map(tuple, G.random_walks(spark, edges, d, num_walks=5, walk_length=7, seed=2)
+                       .select("node", "walk_index", F.concat_ws(",", "walk")).collect())) for d in (half, whole)]
+    assert rows[0] == rows[1] and len([n for n in os.listdir(half) if n.startswith("step=")]) == 7
+
+
+def test_state_follows_rewritten_tables(spark, data_root, tmp_path):
+    from learnlens.plans import graph
+    folder = tmp_path / "data"
+    shutil.copytree(os.path.join(data_root, "sf0.001"), folder)
+    before = graph._state_dir(spark, "walks", str(folder))
+    assert before == graph._state_dir(spark, "walks", str(folder))
+    path = folder / "assignment_details.parquet"
+    rows = pd.read_parquet(path).head(50)
+    os.chmod(path, 0o644)
+    rows.to_parquet(path)
+    assert before != graph._state_dir(spark, "walks", str(folder))
