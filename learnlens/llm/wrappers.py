@@ -47,8 +47,18 @@ def _is_around(tag: str, attributes: str, inside: bool) -> bool:
     return bool(names & (_AROUND if inside else _AROUND | _HEAD_WORDS)) and not names & {"has", "no", "with"}
 
 
+def _label(tag: str, attributes: str) -> str:
+    """A container's tag with the letters of its class and id, which tell it from its neighbours."""
+    names = "".join(m[1] for m in _NAMES.finditer(attributes)) if tag in _CONTAINERS else ""
+    return tag + "." + re.sub("[^a-z]+", "-", names.lower()).strip("-") if names else tag
+
+
+def _tag(label: str) -> str:
+    return label.partition(".")[0]
+
+
 def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks of text of a page in order, each with the tags of the block elements around it.
+    """The blocks of text of a page in order, each with the labels of the block elements around it.
 
     Text within menus, forms, adverts and the like is left out. White space inside a block is one blank.
     """
@@ -59,7 +69,7 @@ def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
         text = " ".join("".join(run).split())
         run.clear()
         if text and not any(s[1] for s in stack):
-            blocks.append((tuple(s[0] for s in stack if s[0] in _BLOCK), text))
+            blocks.append((tuple(s[2] for s in stack if s[0] in _BLOCK), text))
 
     def close(n: int) -> None:
         flush()
@@ -93,7 +103,7 @@ def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
                         close(i)
                 flush()
                 if tag != "hr" and not m[4].endswith("/"):
-                    stack.append((tag, around))
+                    stack.append((tag, around, _label(tag, m[4])))
     add(page[at:])
     flush()
     return blocks
@@ -155,10 +165,10 @@ def main_region(chars: dict[tuple[str, ...], int], share: float = 0.6) -> tuple[
         for i in range(len(path) + 1):
             within[path[:i]] += n
     region: tuple[str, ...] = ()
-    while not region or region[-1] not in ("article", "main"):
-        inner = [p for p in within if len(p) == len(region) + 1 and p[:-1] == region and p[-1] in _CONTAINERS]
-        best = max(inner, key=lambda p: (p[-1] in ("article", "main"), within[p], p), default=None)
-        if best is None or best[-1] not in ("article", "main") and within[best] < share * within[region]:
+    while not region or _tag(region[-1]) not in ("article", "main"):
+        inner = [p for p in within if len(p) == len(region) + 1 and p[:-1] == region and _tag(p[-1]) in _CONTAINERS]
+        best = max(inner, key=lambda p: (_tag(p[-1]) in ("article", "main"), within[p], p), default=None)
+        if best is None or _tag(best[-1]) not in ("article", "main") and within[best] < share * within[region]:
             break
         region = best
     return region
