@@ -49,8 +49,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
     total = groups.agg(F.sum(size)).first()[0] or 0
     hot = groups.where(F.col(size) > total * HOT_SHARE)
     cold = groups.where(F.col(size) <= total * HOT_SHARE)
+    # Always 0, yet no literal: Spark drops a constant from the join's keys, and the hot rows would stay together.
+    zero = (F.col(size) > total * HOT_SHARE).cast("long")
     hot = hot.select(F.col(key).alias("_hot_key"), F.struct(*values).alias("_hot"))
-    cold = cold.select(F.col(key).alias("_cold_key"), F.lit(0).alias("_cold_part"), F.struct(*values).alias("_cold"))
+    cold = cold.select(F.col(key).alias("_cold_key"), zero.alias("_cold_part"), F.struct(*values).alias("_cold"))
     part = F.when(F.col("_hot").isNull() & F.col(key).isNotNull(), 0).otherwise(
         1 + F.pmod(F.xxhash64(spread), F.lit(1 << 16)))
     joined = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left").withColumn("_part", part)
