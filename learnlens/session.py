@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Private work folders of local-mode sessions started without the setting.
@@ -74,6 +74,17 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return os.path.join(*pieces)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table under the shared folder and read it back.
+
+    Steps that share the table then start from its files instead of each
+    repeating its scan and aggregation.
+    """
+    path = work_path(df.sparkSession, name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
