@@ -3,22 +3,23 @@
 Blocks, each keyed and joined (never aligned by position):
   action block      per-test action/tutoring counts and setting modes
   assignment block  the test's sequence and share of unfinished practice
-  sequence block    one-hot columns of the sequence's four folder levels
+  sequence block    one-hot vectors of the sequence's four folder levels
   problem block     one-hots of type, position and code parts, the 32 parsed
                     text-vector values, 32 standardised principal components
                     of the description text vector, multipart frequency
-Vocabularies of one-hot columns come from the dimension tables (bounded by
-the number of problems / sequences, not by the data volume).
+The places of one-hot vectors come from the dimension tables (bounded by the
+number of problems / sequences, not by the data volume); the columns of the
+table are always the same.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import (IDF, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer,
+                                VectorAssembler)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from learnlens.session import work_path
 ID_COLS = ("unit_test_assignment_log_id", "problem_id", "student_id", "teacher_id", "class_id",
            "sequence_id", "id", "split", "score")
 FOLDER_LEVELS = tuple(f"sequence_folder_path_level_{i}" for i in range(1, 5))
+PROBLEM_CATEGORIES = ("problem_type", "problem_multipart_position", *[f"skill_code{i}" for i in range(1, 5)])
+ONEHOT = "_onehot"
 
 
 def score_rows_with_split(train: DataFrame, evaluation: DataFrame) -> DataFrame:
@@ -53,47 +56,48 @@ def train_eval_split(train: DataFrame, evaluation: DataFrame, scores: DataFrame)
     return t.unionByName(e)
 
 
-def _safe_names(prefix: str, values) -> list[tuple[object, str]]:
-    seen, out = set(), []
-    for v in values:
-        base = f"{prefix}_{re.sub(r'[^0-9A-Za-z]+', '_', str(v)).strip('_')}"
-        name, k = base, 2
-        # Spark resolves column names without regard to case.
-        while name.lower() in seen:
-            name, k = f"{base}_{k}", k + 1
-        seen.add(name.lower())
-        out.append((v, name))
-    return out
+def sequence_levels(train: DataFrame, evaluation: DataFrame, assignments: DataFrame,
+                    sequences: DataFrame) -> DataFrame:
+    """Per scored unit test: its sequence and the sequence's four folder levels."""
+    tests = (train.select("assignment_log_id").unionByName(evaluation.select("assignment_log_id"))
+             .distinct())
+    seq = assignments.select("assignment_log_id", "sequence_id")
+    return (tests.join(seq, "assignment_log_id", "left")
+            .join(sequences.select("sequence_id", *FOLDER_LEVELS), "sequence_id", "left")
+            .select(F.col("assignment_log_id").alias("unit_test_assignment_log_id"), "sequence_id", *FOLDER_LEVELS))
 
 
-def vocabularies(df: DataFrame, columns) -> dict[str, list]:
-    """Sorted distinct non-null values of several dimension columns, in one small collect."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("x"))
-    rows = pairs.where(F.col("x.v").isNotNull()).select("x.c", "x.v").distinct().collect()
-    out = {c: [] for c in columns}
-    for r in rows:
-        out[r.c].append(r.v)
-    return {c: sorted(v) for c, v in out.items()}
+def problem_categories(problems: DataFrame, *others) -> DataFrame:
+    """Per problem row: its type, multipart position and the first four parts of its skill code, then ``others``."""
+    return problems.select("problem_id", "problem_type", "problem_multipart_position",
+                           *[X.code_part("problem_skill_code", i).alias(f"skill_code{i}") for i in range(1, 5)],
+                           *others)
 
 
-def onehot_columns(df: DataFrame, columns) -> list:
-    """One 0/1 column per value of each dimension column, named ``<column>_<value>``."""
-    vocab = vocabularies(df, columns)
-    return [X.indicator(c, v).alias(n) for c in columns for v, n in _safe_names(c, vocab[c])]
+def onehot(df: DataFrame, dimension: DataFrame, columns) -> DataFrame:
+    """Replace each text column by one sparse 0/1 vector, ``<column>_onehot``.
+
+    A vector has one place per value of the column in ``dimension``, in
+    alphabetical order, so the number of columns never changes. A missing or
+    unknown value gives all zeros.
+    """
+    places, hot = [f"_{c}" for c in columns], [c + ONEHOT for c in columns]
+    index = StringIndexer(inputCols=list(columns), outputCols=places, handleInvalid="keep",
+                          stringOrderType="alphabetAsc")
+    # The last place stands for unknown values; the encoder leaves it out.
+    model = Pipeline(stages=[index, OneHotEncoder(inputCols=places, outputCols=hot)]).fit(dimension)
+    return model.transform(df).drop(*columns, *places)
+
+
+def encode_categories(rows: DataFrame, sequences: DataFrame, problems: DataFrame) -> DataFrame:
+    """One-hot vectors in place of the text columns of ``feature_rows``."""
+    return onehot(onehot(rows, sequences, FOLDER_LEVELS), problem_categories(problems), PROBLEM_CATEGORIES)
 
 
 def sequence_onehot(train: DataFrame, evaluation: DataFrame, assignments: DataFrame,
                     sequences: DataFrame) -> DataFrame:
-    """Per scored unit test: its sequence and one 0/1 column per folder-level value."""
-    tests = (train.select("assignment_log_id").unionByName(evaluation.select("assignment_log_id"))
-             .distinct())
-    seq = assignments.select("assignment_log_id", "sequence_id")
-    rows = tests.join(seq, "assignment_log_id", "left").join(
-        sequences.select("sequence_id", *FOLDER_LEVELS), "sequence_id", "left")
-    cols = onehot_columns(sequences, FOLDER_LEVELS)
-    return rows.select(F.col("assignment_log_id").alias("unit_test_assignment_log_id"),
-                       "sequence_id", *cols)
+    """Per scored unit test: its sequence and one one-hot vector per folder level."""
+    return onehot(sequence_levels(train, evaluation, assignments, sequences), sequences, FOLDER_LEVELS)
 
 
 def description_text_vectors(problems: DataFrame, num_features: int = 256) -> DataFrame:
@@ -179,33 +183,32 @@ def description_vector_pca(problems: DataFrame, train: DataFrame, evaluation: Da
         "problem_id", z.alias("description_pca"))
 
 
-def problem_features(problems: DataFrame, train: DataFrame, evaluation: DataFrame) -> DataFrame:
-    """One row per problem: one-hots, text-vector values, description components, frequency."""
-    c = "problem_skill_code"
-    p = problems.select("problem_id", "problem_type", "problem_multipart_position",
-                        "problem_multipart_id", "problem_text_bert_pca",
-                        *[X.code_part(c, i).alias(f"skill_code{i}") for i in range(1, 5)])
-    onehots = onehot_columns(p, ("problem_type", "problem_multipart_position",
-                                 "skill_code1", "skill_code2", "skill_code3", "skill_code4"))
+def problem_values(problems: DataFrame, train: DataFrame, evaluation: DataFrame) -> DataFrame:
+    """One row per problem: categories as text, text-vector values, description components, frequency."""
     vec = X.parse_vector("problem_text_bert_pca")
-    text_cols = [vec[i].alias(f"problem_text_bert_pca_{i}") for i in range(32)]
-    freq = D.multipart_frequency(train, evaluation, problems)
-    pca = description_vector_pca(problems, train, evaluation)
-    base = p.select("problem_id", "problem_multipart_id", *onehots, *text_cols)
-    return (base.join(pca, "problem_id", "left")
-            .join(freq, "problem_multipart_id", "left")
-            .select("problem_id", *[x for x in base.columns if x not in ("problem_id", "problem_multipart_id")],
+    text = [vec[i].alias(f"problem_text_bert_pca_{i}") for i in range(32)]
+    return (problem_categories(problems, "problem_multipart_id", *text)
+            .join(description_vector_pca(problems, train, evaluation), "problem_id", "left")
+            .join(D.multipart_frequency(train, evaluation, problems), "problem_multipart_id", "left")
+            .select("problem_id", *PROBLEM_CATEGORIES,
+                    *[f"problem_text_bert_pca_{i}" for i in range(32)],
                     *[F.col("description_pca")[i].alias(f"problem_skill_description{i}") for i in range(32)],
                     F.col("frequency").alias("multipart_id_frequency")))
 
 
+def problem_features(problems: DataFrame, train: DataFrame, evaluation: DataFrame) -> DataFrame:
+    """``problem_values`` with one-hot vectors in place of the categories."""
+    return onehot(problem_values(problems, train, evaluation), problem_categories(problems), PROBLEM_CATEGORIES)
+
+
 def setting_one_features(train, evaluation, scores, rels, logs, assignments, sequences, problems,
                          require_logs: bool = True, fill: float = -1.0) -> DataFrame:
     """The wide feature table with ids, ``split`` and the true score of evaluation rows.
 
     With ``require_logs`` only unit-test problems whose test has practice
     logs are kept; otherwise every scored pair is kept and missing blocks are
-    filled. Feature NULLs become ``fill`` as the last step.
+    filled. Missing numbers become ``fill`` and missing categories all zeros
+    as the last step.
     """
     wide = feature_rows(train, evaluation, rels, logs, assignments, sequences, problems, require_logs)
     ev = (evaluation.select(F.col("assignment_log_id").alias("ev_test"),
@@ -224,14 +227,17 @@ def setting_one_features(train, evaluation, scores, rels, logs, assignments, seq
                    F.coalesce(wide["score"], ev["true_score"]).alias("score"),
                    F.col("ev_id").alias("id"),
                    F.when(is_eval, F.lit("eval")).otherwise(F.lit("train")).alias("split"))
-    feats = feature_columns(out)
-    return out.select(*ID_COLS, *[F.coalesce(F.col(f).cast("double"), F.lit(fill)).alias(f)
-                                  for f in feats])
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(c) for c in number_columns(out)]
+    return encode_categories(out.select(*ID_COLS, *numbers, *FOLDER_LEVELS, *PROBLEM_CATEGORIES), sequences, problems)
 
 
 def feature_rows(train, evaluation, rels, logs, assignments, sequences, problems,
                  require_logs: bool = True) -> DataFrame:
-    """Wide rows per distinct (unit test, problem) of score rows, score NULL for evaluation."""
+    """Wide rows per distinct (unit test, problem) of score rows, score NULL for evaluation.
+
+    Categories stay text here, so that joins and shuffles carry short rows;
+    ``encode_categories`` turns them into vectors at the end.
+    """
     if require_logs:
         act = A.action_features(train, evaluation, rels, logs)
     else:
@@ -241,8 +247,8 @@ def feature_rows(train, evaluation, rels, logs, assignments, sequences, problems
                          ["unit_test_assignment_log_id", "problem_id"], "left")
     asg = D.assignment_features(train, evaluation, rels, assignments).select(
         "unit_test_assignment_log_id", "problem_id", "notfinish_percent")
-    seq = sequence_onehot(train, evaluation, assignments, sequences)
-    prob = problem_features(problems, train, evaluation)
+    seq = sequence_levels(train, evaluation, assignments, sequences)
+    prob = problem_values(problems, train, evaluation)
     who = assignments.select(F.col("assignment_log_id").alias("unit_test_assignment_log_id"),
                              "student_id", "teacher_id", "class_id")
     return (act.join(asg, ["unit_test_assignment_log_id", "problem_id"], "left")
@@ -252,9 +258,16 @@ def feature_rows(train, evaluation, rels, logs, assignments, sequences, problems
 
 
 def feature_columns(df: DataFrame) -> list[str]:
+    """All features: numbers and one-hot vectors."""
     return [c for c in df.columns if c not in ID_COLS]
 
 
+def number_columns(df: DataFrame) -> list[str]:
+    """The features that are numbers, not categories."""
+    return [c for c in feature_columns(df)
+            if not c.endswith(ONEHOT) and c not in (*FOLDER_LEVELS, *PROBLEM_CATEGORIES)]
+
+
 def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None) -> DataFrame:
     """z-score columns with the mean and population std of ``fit_on`` (training rows).
 
@@ -276,10 +289,16 @@ def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None)
 
 
 def standardize_features(features: DataFrame) -> DataFrame:
-    """Feature columns scaled with statistics of the training rows only."""
-    cols = feature_columns(features)
-    return standardize(features, cols, features.where(F.col("split") == "train"))
+    """Numbers scaled with statistics of the training rows only; one-hot vectors stay 0/1 and sparse."""
+    return standardize(features, number_columns(features), features.where(F.col("split") == "train"))
 
 
 def feature_vectors(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
+    """All given numbers and vectors, one after the other, in one vector that knows their names."""
+    return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
+
+
+def vector_names(df: DataFrame, column: str = "features") -> list[str]:
+    """The name of every place of a vector made by ``feature_vectors``."""
+    kinds = df.schema[column].metadata["ml_attr"]["attrs"].values()
+    return [a["name"] for a in sorted((a for kind in kinds for a in kind), key=lambda a: a["idx"])]

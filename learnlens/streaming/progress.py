@@ -8,8 +8,8 @@ their batch id, and the current result is the latest row of every key.
 Replayed batches write identical rows, so taking one of them is exact.
 
 No watermark is set by default: late rows must still count in their own
-hour or assignment. The state is one row per assignment, or per hour and
-action, so it stays small; pass ``watermark`` to bound it when a lateness
+hour or assignment. The state is one short row per assignment and problem, or
+per hour and action; pass ``watermark`` to bound it when a lateness
 limit is acceptable.
 """
 
@@ -61,13 +61,13 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 
 
 def assignment_progress(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Counts per assignment and problem, so that no state row grows with its assignment."""
     s = stream.withWatermark("timestamp", watermark) if watermark else stream
     a = F.col("action")
-    return s.groupBy("assignment_log_id").agg(
+    return s.groupBy("assignment_log_id", "problem_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         count_if(a == "problem_started").alias("n_started"),
         count_if(a == "problem_finished").alias("n_finished"),
-        F.collect_set("problem_id").alias("problems"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
         F.max(F.coalesce(a == "assignment_finished", F.lit(False))).alias("finished"))
 
@@ -86,10 +86,10 @@ def assignment_progress_stream(spark: SparkSession, source: str, state_dir: str,
     out = os.path.join(state_dir, "output")
     _run_update_query(assignment_progress(read_log_stream(spark, source), watermark), out,
                       os.path.join(state_dir, "checkpoint"))
-    res = latest_per_key(spark, out, ["assignment_log_id"])
-    return res.select("assignment_log_id", "n_events", "n_started", "n_finished",
-                      F.size("problems").cast("bigint").alias("n_problems"), "first_ts", "last_ts",
-                      "finished")
+    return latest_per_key(spark, out, ["assignment_log_id", "problem_id"]).groupBy("assignment_log_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_events", "n_started", "n_finished")],
+        F.count("problem_id").alias("n_problems"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"), F.max("finished").alias("finished"))
 
 
 def hourly_action_counts_stream(spark: SparkSession, source: str, state_dir: str,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlens.operators import features as FE
-from learnlens.plans import features, graph, models, report, tutoring
+from learnlens.plans import features, graph, models, practice, report, tutoring
 from learnlens.sources.tables import Tables
 
 
@@ -57,23 +57,46 @@ def test_vector_datasets_and_text_round_trip(spark, small):
     student = t.assignment_details.where(F.col("assignment_log_id") == r.assignment_log_id).first().student_id
     assert list(r.features) == pytest.approx(list(vecs["prob_" + r.problem_id]) + list(vecs["stu_" + student]))
     three = features.setting_three_dataset(spark, small).collect()
-    n_feats = len(FE.feature_columns(features.setting_one_features(spark, small)))
+    one = features.setting_one_features(spark, small).first()
+    n_feats = sum(len(v) if hasattr(v, "toArray") else 1 for k, v in one.asDict().items() if k not in FE.ID_COLS)
     assert three and all(len(x.features) == n_feats + 32 for x in three)
 
 
-def test_one_hot_blocks_are_exact(spark, small):
+def test_one_hot_vectors_name_their_value(spark, small):
     t = Tables(spark, small)
-    seq = features.sequence_onehot(spark, small)
-    cols = [c for c in seq.columns if c.startswith("sequence_folder_path_level_2_")]
-    rows = seq.join(t.sequence_details, "sequence_id", "left").collect()
+    level = "sequence_folder_path_level_2"
+    values = sorted({r[0] for r in t.sequence_details.select(level).collect()} - {None})
+    rows = features.sequence_onehot(spark, small).join(t.sequence_details.select("sequence_id", level), "sequence_id",
+                                                       "left").collect()
     for r in rows:
-        hot = [c for c in cols if r[c] == 1]
-        level = r["sequence_folder_path_level_2"]
-        assert len(hot) == (0 if level is None else 1)
-    pf = features.problem_features(spark, small)
-    types = [c for c in pf.columns if c.startswith("problem_type_")]
-    assert pf.where(sum((F.col(c) for c in types), F.lit(0)) != 1).count() == \
-        t.problem_details.where(F.col("problem_type").isNull()).count()
+        assert list(r[level + FE.ONEHOT].toArray()) == [float(v == r[level]) for v in values]
+
+
+def test_one_hot_width_is_constant_and_case_matters(spark, data_root):
+    made_up = spark.createDataFrame([("HS",), ("hs",), (None,), ("HS",)], "grade string")
+    got = [list(r[0].toArray()) for r in FE.onehot(made_up, made_up, ["grade"]).collect()]
+    assert got == [[1, 0], [0, 1], [0, 0], [1, 0]]
+    columns = [features.sequence_onehot(spark, os.path.join(data_root, sf)).columns for sf in ("sf0.001", "sf0.1")]
+    assert columns[0] == columns[1]
+
+
+def test_feature_table_repeats_its_blocks(spark, small):
+    """Every block of the wide table has the values of the block's own job."""
+    wide = features.setting_one_features(spark, small)
+    test, problem = "unit_test_assignment_log_id", "problem_id"
+    blocks = [(features.sequence_onehot(spark, small), (test,)), (features.problem_features(spark, small), (problem,)),
+              (practice.action_features(spark, small), (test, problem)),
+              (report.assignment_features(spark, small), (test, problem))]
+    rows = wide.collect()
+    for block, keys in blocks:
+        cols = [c for c in block.columns if c in FE.feature_columns(wide)]
+        want = {tuple(r[k] for k in keys): r for r in block.collect()}
+        assert cols and rows
+        for r in rows:
+            found = want.get(tuple(r[k] for k in keys))
+            for c in cols if found else []:
+                v = -1.0 if found[c] is None else found[c]
+                assert r[c] == v if c.endswith(FE.ONEHOT) else r[c] == pytest.approx(float(v), abs=1e-6), c
 
 
 def test_feature_importance_sums_to_one(spark, small):

@@ -100,7 +100,7 @@ def test_model_search_runs_small(spark):
         rows.append(([a, b], float(a + 0.2 * rnd.random() > 0.6)))
     df = spark.createDataFrame(rows, "f array<double>, label double").select(
         array_to_vector("f").alias("features"), "label")
-    space = M.model_space(2)
+    space = M.model_space()
     for name, (_, draw) in space.items():
         params = draw(_r.Random(0))
         assert params["seed"] == 0

@@ -7,13 +7,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from learnlens.functions.exprs import ACTIONS
 from learnlens.operators.approx import approx_duration_quantiles, approx_students_per_teacher
 from learnlens.sources import ingest as I
 from learnlens.sources.tables import Tables, table_path
 from learnlens.streaming import progress as P
 
 
-def test_progress_stream_restart_does_not_double_count(spark, data_root):
+def test_stream_restarts_do_not_double_count(spark, data_root):
     src_dir = os.path.join(data_root, "sf0.001")
     logs = Tables(spark, src_dir).action_logs
     # Split the log into two files; the second arrives after a restart.
@@ -26,16 +27,18 @@ def test_progress_stream_restart_does_not_double_count(spark, data_root):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(folder, "part_a", f), os.path.join(inbox, "a_" + f))
     state = tempfile.mkdtemp(prefix="state-")
+    hours = tempfile.mkdtemp(prefix="state-")
     P.assignment_progress_stream(spark, inbox, state)
+    P.hourly_action_counts_stream(spark, inbox, hours)
     b.write.parquet(os.path.join(folder, "part_b"))
     for f in os.listdir(os.path.join(folder, "part_b")):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(folder, "part_b", f), os.path.join(inbox, "b_" + f))
     res = P.assignment_progress_stream(spark, inbox, state)
-    want = logs.groupBy("assignment_log_id").agg(F.count(F.lit(1)).alias("n"))
-    diff = res.join(want, "assignment_log_id", "full").where(
-        F.col("n").isNull() | F.col("n_events").isNull() | (F.col("n") != F.col("n_events")))
-    assert diff.count() == 0
+    want = logs.groupBy("assignment_log_id").agg(F.count(F.lit(1)), F.count_distinct("problem_id"))
+    assert sorted(res.select("assignment_log_id", "n_events", "n_problems").collect()) == sorted(want.collect())
+    counted = P.hourly_action_counts_stream(spark, inbox, hours).agg(F.sum("n_events")).first()[0]
+    assert counted == logs.where(F.col("action").isin(*ACTIONS)).count()
 
 
 def test_schema_mismatch_fails(spark, data_root):
