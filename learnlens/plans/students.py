@@ -1,9 +1,10 @@
-"""Student jobs: skill mastery and study sessions."""
+"""Student jobs: skill mastery, study sessions, ability beside problem difficulty."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlens.operators import ability as A
 from learnlens.operators import students as S
 from learnlens.sources.tables import Tables
 
@@ -16,3 +17,8 @@ def student_skill_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return S.study_sessions(t.action_logs, t.assignment_details)
+
+
+def ability_difficulty_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.ability_difficulty_scale(t.unit_test_scores, t.assignment_details)
