@@ -79,7 +79,7 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 # What the graph is built from. Raise the version when the walks or vectors of the same tables change.
 _GRAPH_TABLES = ("training_unit_test_scores", "evaluation_unit_test_scores", "assignment_relationships",
                  "assignment_details", "action_logs", "sequence_details")
-_STATE_VERSION = 3
+_STATE_VERSION = 4
 
 
 def _state_dir(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
