@@ -4,10 +4,12 @@ import os
 import random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from learnlens.operators import features as FE
 from learnlens.operators import models as M
+from learnlens.session import list_names, work_path
 
 
 def test_exact_auc_matches_pairs(spark):
@@ -44,6 +46,8 @@ def test_model_job_quality(spark, data_root):
     from learnlens.plans import models
     from learnlens.sources.tables import Tables
     data_dir = os.path.join(data_root, "sf0.01")
+    runs = work_path(spark, "unit_test_score_model")
+    before = set(list_names(spark, runs))
     pred = models.unit_test_score_model(spark, data_dir)
     t = Tables(spark, data_dir)
     assert pred.count() == t.evaluation_unit_test_scores.count()
@@ -56,6 +60,12 @@ def test_model_job_quality(spark, data_root):
     share = lab.agg(F.avg("label")).first()[0]
     assert auc >= 0.65
     assert acc >= max(share, 1 - share) - 0.01
+    # A saved model, loaded again, gives the probabilities of the written predictions.
+    run, = set(list_names(spark, runs)) - before
+    forest = RandomForestClassificationModel.load(f"{runs}/{run}/models/rf")
+    again = M.positive_probability(forest, models._model_inputs(spark, data_dir)[1], "again").select("id", "again")
+    both = spark.read.parquet(f"{runs}/{run}/predictions").join(again, "id")
+    assert both.count() == pred.count() and both.where(F.abs(F.col("rf") - F.col("again")) > 1e-6).count() == 0
 
 
 def test_description_pca_equals_row_level_pca(spark, data_root):
