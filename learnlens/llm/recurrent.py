@@ -12,6 +12,14 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -97,46 +105,55 @@ class RecurrentModel:
             total += np.bincount(who, self.log_probabilities(np.concatenate(states), y), len(texts))
         return total / np.log(10)
 
-    def learn(self, tokens: np.ndarray, before: np.ndarray, rate: float = 0.05, window: int = 32) -> None:
+    def learn(self, tokens: np.ndarray, before: np.ndarray, rate: float = 0.05, window: int = 32,
+              first: np.ndarray | None = None) -> None:
         """One pass over equally long passages (time by passage), ``before`` being the token ahead of each.
 
-        Gradients run back through at most ``window`` steps; the state is carried on.
+        Gradients run back through at most ``window`` steps; the state is carried on,
+        and starts anew at the tokens that ``first`` marks as the first of a text.
         """
         h = np.zeros((tokens.shape[1], self.hidden), np.float32)
         inputs = np.vstack([before[None], tokens[:-1]])
+        kept = np.ones((*tokens.shape, 1), np.float32) if first is None else (~first[..., None]).astype(np.float32)
         for start in range(0, len(tokens), window):
-            h = self._learn_window(inputs[start:start + window], tokens[start:start + window], h, rate)
-
-    def _learn_window(self, x: np.ndarray, y: np.ndarray, h: np.ndarray, rate: float) -> np.ndarray:
-        a, n, steps = self.a, self.hidden, []
-        for row in x:
-            out = self._step(a["inputs"][row], h)
+            part = slice(start, start + window)
+            h = self._learn_window(inputs[part], tokens[part], kept[part], h, rate)
+
+    def _learn_window(self, x: np.ndarray, y: np.ndarray, kept: np.ndarray, h: np.ndarray, rate: float) -> np.ndarray:
+        a, n, steps, states = self.a, self.hidden, [], []
+        for row, keep in zip(a["inputs"][x], kept):
+            h = h * keep
+            out = self._step(row, h)
             steps.append((h, *out[1:]))
             h = out[0]
-        states, flat = np.concatenate([s[0] for s in steps[1:]] + [h]), y.ravel()
+            states.append(h)
+        states, flat = np.concatenate(states), y.ravel()
         group, parts = self._by_class(flat)
-        wrong = np.exp(_log_softmax(states @ a["to_class"] + a["class_bias"]))
+        wrong = _softmax(states @ a["to_class"] + a["class_bias"])
         wrong[np.arange(len(flat)), group] -= 1
         self.squares = self.squares or {k: np.full_like(v, 1e-3) for k, v in a.items()}
         changes = [("to_class", ..., states.T @ wrong), ("class_bias", ..., wrong.sum(axis=0))]
-        back = wrong @ a["to_class"].T
+        back, member = wrong @ a["to_class"].T, flat % self.width
         for c, at in parts:
-            wrong = np.exp(_log_softmax(states[at] @ a["to_word"][c] + a["word_bias"][c]))
-            wrong[np.arange(len(at)), flat[at] % self.width] -= 1
-            changes += [("to_word", c, states[at].T @ wrong), ("word_bias", c, wrong.sum(axis=0))]
+            mine = states[at]
+            wrong = _softmax(mine @ a["to_word"][c] + a["word_bias"][c])
+            wrong[np.arange(len(at)), member[at]] -= 1
+            changes += [("to_word", c, mine.T @ wrong), ("word_bias", c, wrong.sum(axis=0))]
             back[at] += wrong @ a["to_word"][c].T
-        back, later, state = back.reshape(*y.shape, n), np.zeros_like(h), np.zeros_like(a["state"])
-        used, place = np.unique(x, return_inverse=True)
-        place, rows = place.reshape(x.shape), np.zeros((len(used), 3 * n), np.float32)
+        back, later = back.reshape(*y.shape, n), np.zeros_like(h)
+        inner_changes, outer_changes = np.empty((2, *y.shape, 3 * n), np.float32)
         for t in range(len(x) - 1, -1, -1):
             old, z, r, new, inner = steps[t]
             dh = back[t] + later
             dn = dh * (1 - z) * (1 - new * new)
-            dz, dr = dh * (old - new) * z * (1 - z), dn * inner * r * (1 - r)
-            da = np.concatenate((dz, dr, dn * r), axis=1)
-            np.add.at(rows, place[t], np.concatenate((dz, dr, dn), axis=1))
-            state += old.T @ da
-            later = dh * z + da @ a["state"].T
+            outer, da = outer_changes[t], inner_changes[t]
+            outer[:, :n], outer[:, n:2 * n], outer[:, 2 * n:] = dh * (old - new) * z * (1 - z), dn * inner * r * (1 - r), dn
+            da[:, :2 * n], da[:, 2 * n:] = outer[:, :2 * n], dn * r
+            later = (dh * z + da @ a["state"].T) * kept[t]
+        state = np.concatenate([s[0] for s in steps]).T @ inner_changes.reshape(-1, 3 * n)
+        order = np.argsort(x, axis=None, kind="stable")
+        used, starts = np.unique(x.ravel()[order], return_index=True)
+        rows = np.add.reduceat(outer_changes.reshape(-1, 3 * n)[order], starts)
         # Only the classes and inputs that occur have a gradient; the rest stays as it is.
         for k, at, g in [*changes, ("state", ..., state), ("inputs", used, rows)]:
             self.squares[k][at] += g * g

@@ -80,17 +80,32 @@ def common_tokens(counts: DataFrame, most: int = 200_000, known: int = 4096) ->
     return Lexicon([bytes(r.token) for r in rows], np.array([r.c for r in rows], dtype=np.int64), known, total[0] or 0, total[1])
 
 
-def _passages(texts: list[str | None], numbers: dict[bytes, int], other: int, size: int, share: int) -> tuple:
-    """For every ``share`` tokens of each text, one passage of ``size`` tokens, and the token ahead of each."""
-    out, ahead, end = [], [], numbers.get(END, other)
-    for t in texts:
-        ids = [min(numbers.get(w, other), other) for w in words(t)]
-        for start in range(0, max(1, len(ids) - size + 1), share):
-            part = ids[start:start + size]
-            # Short texts run on into themselves, as one short text follows another.
-            out.append((part * (size // len(part) + 1))[:size])
-            ahead.append(ids[start - 1] if start else end)
-    return np.array(out, dtype=np.int64).reshape(-1, size).T, np.array(ahead, dtype=np.int64)
+def _numbered(text: str | None, numbers: dict[bytes, int], other: int) -> np.ndarray:
+    return np.array([min(numbers.get(w, other), other) for w in words(text)], dtype=np.int64)
+
+
+def _passages(ids: np.ndarray, end: int, size: int, share: int, most: int = 8) -> Iterator[tuple[int, list[int]]]:
+    """Passages of ``size`` tokens from all over a text, each with the token ahead: one for every ``share`` tokens, at most ``most``."""
+    parts = min(most, -(-len(ids) // share))
+    places = (np.arange(parts) + np.random.default_rng(len(ids)).random(parts)) / parts
+    for start in (places * max(1, len(ids) - size + 1)).astype(int).tolist():
+        # Short texts run on into themselves, as one short text follows another.
+        yield int(ids[start - 1]) if start else end, np.resize(ids[start:start + size], size).tolist()
+
+
+def side_by_side(texts: list[np.ndarray], end: int, lanes: int, least: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of some texts, one text after another, cut into equally long lanes (time by lane).
+
+    Also the token ahead of each lane, and where texts start. There are at most ``lanes``, of ``least``
+    tokens or more if there are as many. Lanes overlap by a few tokens where the length does not divide evenly.
+    """
+    stream, starts = np.concatenate(texts), np.zeros(sum(map(len, texts)), dtype=bool)
+    starts[np.cumsum([0, *map(len, texts[:-1])])] = True
+    lanes = max(1, min(lanes, len(stream) // least))
+    steps = -(-len(stream) // lanes)
+    at = np.arange(lanes) * (len(stream) - steps) // max(1, lanes - 1)
+    place = at + np.arange(steps)[:, None]
+    return stream[place], np.where(starts[at], end, stream[at - 1]), starts[place]
 
 
 def train(docs: DataFrame, lexicon: Lexicon, text: str = "text", key: str = "doc_id", first_rows: int = 2000,
@@ -98,9 +113,9 @@ def train(docs: DataFrame, lexicon: Lexicon, text: str = "text", key: str = "doc
     """Learn the recurrent model from all training documents.
 
     A first model learns on the driver from about ``first_rows`` documents, picked by a hash of
-    their keys. Then every task takes it further on its own documents, with one passage of
-    ``size`` tokens for every ``share`` tokens, and the tasks' models are averaged by the number of
-    their passages, a few at a time, so nothing on the driver grows with the corpus.
+    their keys, with one passage of ``size`` tokens for every ``share`` tokens. Then every task takes it
+    further on every token of its own documents, and the tasks' models are averaged by the number of
+    their tokens, a few at a time, so nothing on the driver grows with the corpus.
     """
     counts = np.zeros(lexicon.known)
     counts[:min(lexicon.known, len(lexicon.counts))] = lexicon.counts[:lexicon.known] + 1
@@ -111,13 +126,12 @@ def train(docs: DataFrame, lexicon: Lexicon, text: str = "text", key: str = "doc
     # Passages leave the tasks as token numbers, so the sample's size is bounded whatever the texts' lengths.
     chosen = F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(min(1.0, first_rows / n) * (1 << 30))
     context, known = docs.sparkSession.sparkContext, lexicon.known
-    shared = context.broadcast(numbers)
+    shared, end = context.broadcast(numbers), min(numbers.get(END, known), known)
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for t in batch[text]:
-                tokens, ahead = _passages([t], shared.value, known, size, share)
-                yield pd.DataFrame({"ahead": ahead[:8], "tokens": [x.tolist() for x in tokens.T[:8]]})
+                yield pd.DataFrame(_passages(_numbered(t, shared.value, known), end, size, share), columns=["ahead", "tokens"])
 
     rows = docs.where(chosen).select(text).mapInPandas(sample, "ahead long, tokens array<long>").toPandas()
     rng = np.random.default_rng(5)
@@ -133,10 +147,10 @@ def train(docs: DataFrame, lexicon: Lexicon, text: str = "text", key: str = "doc
         for batch in batches:
             mine = mine or RecurrentModel({k: np.zeros(s, np.float32) for k, s in shapes.items()}).unpacked(start.value[0])
             for at in range(0, len(batch), 500):
-                tokens, ahead = _passages(list(batch[text].iloc[at:at + 500]), shared.value, known, size, share)
-                for i in range(0, len(ahead), 4 * lanes):
-                    mine.learn(tokens[:, i:i + 4 * lanes], ahead[i:i + 4 * lanes], rate=0.01)
-                seen += len(ahead)
+                texts = [_numbered(t, shared.value, known) for t in batch[text].iloc[at:at + 500]]
+                tokens, ahead, first = side_by_side(texts, end, 4 * lanes, size)
+                mine.learn(tokens, ahead, rate=0.01, first=first)
+                seen += sum(map(len, texts))
         if mine:
             yield pd.DataFrame({"weight": [float(seen)], "model": [mine.packed()]})
 

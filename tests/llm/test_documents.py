@@ -126,6 +126,24 @@ def test_scores(docs, rows):
     assert scoring.score_documents(docs.limit(0), training).count() == 0
 
 
+def test_scores_learn_from_whole_texts(spark):
+    """An order of words that comes only after each text's first 100 tokens is learned."""
+    r = random.Random(4)
+    made = [(i, " ".join(r.choices("ab", k=100) + ["a", "b"] * 300)) for i in range(400)] + [(400, " ".join(["a", "b"] * 100))]
+    rows = spark.createDataFrame(made, "doc_id long, text string").repartition(2)
+    last = scoring.score_documents(rows, F.col("doc_id") < 400).where("doc_id = 400").first()
+    assert last.score > 0.5 * last.base_score
+
+
+def test_lanes_hold_every_token():
+    for sizes in ([1], [70, 1, 400, 3], [5000, 2], [9] * 300):
+        texts = np.split(np.arange(sum(sizes)), np.cumsum(sizes)[:-1])
+        tokens, ahead, first = scoring.side_by_side(texts, -1, 7)
+        assert set(tokens.ravel()) == set(range(sum(sizes))) and tokens.size < sum(sizes) + 7
+        assert set(tokens[first]) == {t[0] for t in texts}
+        assert all(a == (-1 if f else t - 1) for a, f, t in zip(ahead, first[0], tokens[0]))
+
+
 def test_recurrent_model_learns_order_and_sums_to_one():
     text = np.tile(np.arange(8), 400)
     model = scoring.RecurrentModel.from_counts(np.full(8, 400.0), 1.0, width=4, hidden=8)
