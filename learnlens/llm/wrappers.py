@@ -7,6 +7,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ _HEAD_WORDS = {"header", "masthead"}
 # An opening tag ends these open elements, up to the nearest list or table.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDERS = {"ul", "ol", "dl", "table"}
+# Characters of a menu's entry at most.
+_LONGEST_ENTRY = 60
 
 
 def _is_around(tag: str, attributes: str, inside: bool) -> bool:
@@ -158,29 +161,13 @@ def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
     return 1 + int(best[-1, -1]), pairs
 
 
-def main_region(chars: dict[tuple[str, ...], int], share: float = 0.6) -> tuple[str, ...]:
-    """The path to the innermost container with the given share of its parent's text; an article or main element is final."""
-    within: Counter = Counter()
-    for path, n in chars.items():
-        for i in range(len(path) + 1):
-            within[path[:i]] += n
-    region: tuple[str, ...] = ()
-    while not region or _tag(region[-1]) not in ("article", "main"):
-        inner = [p for p in within if len(p) == len(region) + 1 and p[:-1] == region and _tag(p[-1]) in _CONTAINERS]
-        best = max(inner, key=lambda p: (_tag(p[-1]) in ("article", "main"), within[p], p), default=None)
-        if best is None or _tag(best[-1]) not in ("article", "main") and within[best] < share * within[region]:
-            break
-        region = best
-    return region
-
-
 def learn_wrappers(pages: DataFrame, html_column: str, fixed_share: float = 0.8, least_pages: int = 5) -> DataFrame:
-    """What each host's pages have in common: the path of the content, and marks of fixed texts.
+    """What each host's pages have in common: marks of fixed texts.
 
     ``pages`` has ``host`` and the html. Every different page of a host is aligned with the host's shortest
     one. Nodes with the same text on at least ``fixed_share`` of ``least_pages`` or more pages are
-    template; the varying ones show where the content lies. Only outlines of pages are shuffled, and counts are
-    summed in each batch first. Returns ``host``, ``pages``, ``region`` (tags joined by /) and ``fixed``.
+    template. Only outlines of pages are shuffled, and counts are summed in each batch first.
+    Returns ``host``, ``pages`` and ``fixed``.
     """
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -194,52 +181,53 @@ def learn_wrappers(pages: DataFrame, html_column: str, fixed_share: float = 0.8,
         F.min(F.struct("size", "mark", "outline")).alias("s"), F.count(F.lit(1)).alias("different")).select(
             "host", "different", F.col("s.outline").alias("model")), "shortest_pages")
 
-    def paths(node: list, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], int, int]]:
-        for x in node[1]:
-            if len(x) == 3:
-                yield (*path, x[0]), x[1], x[2]
-            else:
-                yield from paths(x, (*path, x[0]))
-
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: Counter = Counter()
             for host, mine, model in zip(batch["host"], batch["outline"], batch["model"]):
-                mine = json.loads(mine)
-                same = {x for x, y in match(json.loads(model), mine)[1] if x == y} if model else set()
-                found.update({(host, "", m): 1 for m in same})
-                for path, mark, n in paths(mine):
-                    if mark not in same:
-                        found[host, "/".join(path), 0] += n
-                found[host, None, 0] += 1
-            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["host", "path", "mark", "n"])
+                same = {x for x, y in match(json.loads(model), json.loads(mine))[1] if x == y} if model else set()
+                found.update([(host, m) for m in same] + [(host, 0)])
+            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["host", "mark", "n"])
 
+    # Mark 0 counts the pages.
     counts = join_groups(outlines, shortest, "host", "different", "mark").mapInPandas(
-        align, "host string, path string, mark long, n long").groupBy("host", "path", "mark").agg(F.sum("n").alias("n"))
+        align, "host string, mark long, n long").groupBy("host", "mark").agg(F.sum("n").alias("n"))
 
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        n = int(rows.loc[rows["path"].isna(), "n"].sum())
-        marks = rows[(rows["path"] == "") & (rows["mark"] != 0)]
-        text = rows[rows["path"].notna() & (rows["mark"] == 0)]
-        region = main_region({tuple(p.split("/")): int(c) for p, c in zip(text["path"], text["n"])})
-        fixed = marks.loc[marks["n"] >= fixed_share * n, "mark"].tolist() if n >= least_pages else []
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "region": "/".join(region), "fixed": [fixed]})
-
-    decided = counts.groupBy("host").applyInPandas(decide, "host string, region string, fixed array<long>")
+        n = int(rows.loc[rows["mark"] == 0, "n"].sum())
+        fixed = rows.loc[(rows["mark"] != 0) & (rows["n"] >= fixed_share * n), "mark"].tolist() if n >= least_pages else []
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "fixed": [fixed]})
+
+    decided = counts.groupBy("host").applyInPandas(decide, "host string, fixed array<long>")
     sizes = outlines.groupBy("host").agg(F.sum("rows").alias("pages"))
     return written(decided.join(sizes, "host"), "wrappers")
 
 
-def content(page: str | None, region: str | None, fixed: set[int]) -> str:
-    """The page's varying text inside the host's content region, or inside its own if it lacks that one."""
-    blocks = [(p, t) for p, t in text_blocks(page) if _mark(p, t) not in fixed]
-    path = tuple((region or "").split("/")) if region else ()
-    if not any(p[:len(path)] == path for p, _ in blocks) or not path:
-        sizes: Counter = Counter()
-        for p, t in blocks:
-            sizes[p] += len(t)
-        path = main_region(sizes)
-    return "\n\n".join(t for p, t in blocks if p[:len(path)] == path)
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(_tag(x) in ("article", "main") for x in path)
+
+
+def _list_around(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path to the outermost list around a block outside of an article; empty if there is none."""
+    at = next((i for i, x in enumerate(path) if x in ("ul", "ol")), None)
+    return () if at is None or _in_article(path) else path[:at + 1]
+
+
+def content(page: str | None, fixed: set[int]) -> str:
+    """The page's varying text: that of its article or main elements if they hold most of it, else all of it.
+
+    A list of short entries of which half or more are fixed is a menu, and its other entries go too.
+    """
+    blocks = []
+    for around, group in groupby(text_blocks(page), key=lambda b: _list_around(b[0])):
+        group = list(group)
+        varying = [(p, t) for p, t in group if _mark(p, t) not in fixed]
+        if not around or 2 * len(varying) > len(group) or any(len(t) > _LONGEST_ENTRY for _, t in varying):
+            blocks += varying
+    inside = [(p, t) for p, t in blocks if _in_article(p)]
+    if inside and 2 * sum(len(t) for _, t in inside) >= sum(len(t) for _, t in blocks):
+        blocks = inside
+    return "\n\n".join(t for _, t in blocks)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:
@@ -251,8 +239,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_
     wrappers = learn_wrappers(rows, "html")
 
     @F.pandas_udf("string")
-    def run(page: pd.Series, region: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([content(p, r, set() if f is None else set(f)) for p, r, f in zip(page, region, fixed)], dtype=object)
+    def run(page: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([content(p, set() if f is None else set(f)) for p, f in zip(page, fixed)], dtype=object)
 
     placed = join_groups(rows, wrappers, "host", "pages", key)
-    return placed.select(key, url, run("html", "region", "fixed").alias("text"))
+    return placed.select(key, url, run("html", "fixed").alias("text"))

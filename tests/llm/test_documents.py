@@ -204,3 +204,14 @@ def test_wrappers(spark):
     made += [(50, None, None), (51, "x", ""), (52, "http://one.example", "<article><header><h1>A</h1></header><p>B<form>C</form></article><nav>D")]
     out = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert out == {i: f"Title {i}\n\nFirst & {i} bold line\n\n{t.strip()}" for i, t in enumerate(long)} | {50: "", 51: "", 52: "A\n\nB"}
+
+
+def page_texts(spark, pages):
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in wrappers.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_text_beside_the_largest_part_of_a_page_stays(spark):
+    page = "<div id=content><h1>Title {i}</h1><div class=lead>Lead {i}</div><div class=text>{long}</div><table><tr><th>Head {i}</table></div>"
+    made = [("http://h.example/", page.format(i=i, long=f"story {i} " * 30)) for i in range(6)]
+    assert page_texts(spark, made) == [f"Title {i}\n\nLead {i}\n\n{(f'story {i} ' * 30).strip()}\n\nHead {i}" for i in range(6)]
