@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,6 +24,7 @@ _BLOCK = set("""address article aside blockquote body center dd details dialog d
 h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th
 thead tr ul""".split())
 _CONTAINERS = set("html body div section main article center table tbody tr td".split())
+_SECTIONS = set("html body div section main article center".split())
 _NOT_TEXT = set("aside button dialog footer form head menu nav search select".split())
 # Words in class, id or role that name the parts around an article.
 _AROUND = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
@@ -116,91 +114,39 @@ def _mark(path: tuple[str, ...], text: str) -> int:
     return xxhash.xxh3_64_intdigest("/".join(path) + "\n" + text) - (1 << 63)
 
 
-def tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    """Nested [tag, children] lists; a leaf is [tag, mark of place and text, length]."""
-    root: list = ["", []]
-    for path, text in blocks:
-        node = root
-        for tag in path[:-1]:
-            if not node[1] or node[1][-1][0] != tag or len(node[1][-1]) == 3:
-                node[1].append([tag, []])
-            node = node[1][-1]
-        node[1].append([path[-1] if path else "", _mark(path, text), len(text)])
-    return root
-
-
-def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most nodes two trees share in order, and the marks of the leaves that meet.
-
-    A leaf that also has the same text counts twice, so that fixed texts find each other.
-    """
-    if a[0] != b[0] or len(a) != len(b):
-        return 0, []
-    if len(a) == 3:
-        return 1 + (a[1] == b[1]), [(a[1], b[1])]
-    left, right = a[1], b[1]
-    tags, marks = np.array([x[0] if len(x) == 3 else "" for x in right]), np.array([x[1] if len(x) == 3 else 0 for x in right])
-    best, inner, gains = np.zeros((len(left) + 1, len(right) + 1), dtype=np.int32), {}, []
-    for i, x in enumerate(left):
-        if len(x) == 3:
-            gain = (tags == x[0]) * (1 + (marks == x[1]))
-        else:
-            inner |= {(i, j): match(x, y) for j, y in enumerate(right) if len(y) == 2}
-            gain = np.array([inner.get((i, j), (0,))[0] for j in range(len(right))])
-        gains.append(gain)
-        best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + gain))
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i, j] == best[i, j - 1]:
-            j -= 1
-        elif best[i, j] == best[i - 1, j]:
-            i -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += inner[i, j][1] if (i, j) in inner else [(left[i][1], right[j][1])]
-    return 1 + int(best[-1, -1]), pairs
+def _layout(paths: list[tuple[str, ...]]) -> int:
+    """A number for the sections that hold a page's text; its paragraphs, lists and tables do not matter."""
+    sections = {"/".join(takewhile(lambda x: _tag(x) in _SECTIONS, p)) for p in paths}
+    return xxhash.xxh3_64_intdigest("\n".join(sorted(sections))) - (1 << 63)
 
 
 def learn_wrappers(pages: DataFrame, html_column: str, fixed_share: float = 0.8, least_pages: int = 5) -> DataFrame:
     """What each host's pages have in common: marks of fixed texts.
 
-    ``pages`` has ``host`` and the html. Every different page of a host is aligned with the host's shortest
-    one. Nodes with the same text on at least ``fixed_share`` of ``least_pages`` or more pages are
-    template. Only outlines of pages are shuffled, and counts are summed in each batch first.
-    Returns ``host``, ``pages`` and ``fixed``.
+    ``pages`` has ``host`` and the html. A text is template if it stands at the same place on at least ``fixed_share``
+    of the different pages of its host, or of those with the same layout, if these are ``least_pages`` or more.
+    Only marks of texts are shuffled. Returns ``host``, ``pages`` and ``fixed``.
     """
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [json.dumps(tree(text_blocks(p)), separators=(",", ":")) for p in batch[html_column]]
-            yield pd.DataFrame({"host": batch["host"], "outline": found, "size": [len(x) for x in found]})
-
-    outlines = written(pages.select("host", html_column).mapInPandas(outline, "host string, outline string, size long")
-                       .groupBy("host", F.xxhash64("outline").alias("mark")).agg(
-                           F.first("outline").alias("outline"), F.first("size").alias("size"), F.count(F.lit(1)).alias("rows")), "outlines")
-    shortest = written(outlines.where("size > 9").groupBy("host").agg(
-        F.min(F.struct("size", "mark", "outline")).alias("s"), F.count(F.lit(1)).alias("different")).select(
-            "host", "different", F.col("s.outline").alias("model")), "shortest_pages")
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter = Counter()
-            for host, mine, model in zip(batch["host"], batch["outline"], batch["model"]):
-                same = {x for x, y in match(json.loads(model), json.loads(mine))[1] if x == y} if model else set()
-                found.update([(host, m) for m in same] + [(host, 0)])
-            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["host", "mark", "n"])
-
-    # Mark 0 counts the pages.
-    counts = join_groups(outlines, shortest, "host", "different", "mark").mapInPandas(
-        align, "host string, mark long, n long").groupBy("host", "mark").agg(F.sum("n").alias("n"))
-
-    def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        n = int(rows.loc[rows["mark"] == 0, "n"].sum())
-        fixed = rows.loc[(rows["mark"] != 0) & (rows["n"] >= fixed_share * n), "mark"].tolist() if n >= least_pages else []
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "fixed": [fixed]})
-
-    decided = counts.groupBy("host").applyInPandas(decide, "host string, fixed array<long>")
+            found = [text_blocks(p) for p in batch[html_column]]
+            yield pd.DataFrame({"host": batch["host"], "layout": [_layout([b[0] for b in blocks]) for blocks in found],
+                                "marks": [list({_mark(*b) for b in blocks}) for blocks in found]})
+
+    outlines = pages.select("host", html_column).mapInPandas(outline, "host string, layout long, marks array<long>")
+    outlines = written(outlines.withColumn("marks", F.array_sort("marks")).groupBy("host", "layout", F.xxhash64("marks").alias("page")).agg(
+        F.first("marks").alias("marks"), F.count(F.lit(1)).alias("rows")), "outlines")
+    # Every page counts for its layout and, with no layout, for its whole host.
+    placed = outlines.where(F.size("marks") > 0).select(
+        "host", F.explode(F.array(F.col("layout"), F.lit(None).cast("long"))).alias("layout"), "marks")
+    different = placed.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("different")).where(F.col("different") >= least_pages)
+    often = placed.select("host", "layout", F.explode("marks").alias("mark")).groupBy("host", "layout", "mark").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= fixed_share * least_pages)
+    same = (often.host == different.host) & often.layout.eqNullSafe(different.layout)
+    fixed = often.join(different, same).where(F.col("n") >= fixed_share * F.col("different")).groupBy(often.host).agg(
+        F.collect_set("mark").alias("fixed"))
     sizes = outlines.groupBy("host").agg(F.sum("rows").alias("pages"))
-    return written(decided.join(sizes, "host"), "wrappers")
+    return written(sizes.join(fixed, "host", "left"), "wrappers")
 
 
 def _in_article(path: tuple[str, ...]) -> bool:

@@ -215,3 +215,10 @@ def test_text_beside_the_largest_part_of_a_page_stays(spark):
     page = "<div id=content><h1>Title {i}</h1><div class=lead>Lead {i}</div><div class=text>{long}</div><table><tr><th>Head {i}</table></div>"
     made = [("http://h.example/", page.format(i=i, long=f"story {i} " * 30)) for i in range(6)]
     assert page_texts(spark, made) == [f"Title {i}\n\nLead {i}\n\n{(f'story {i} ' * 30).strip()}\n\nHead {i}" for i in range(6)]
+
+
+def test_notices_of_each_layout_go(spark):
+    """Two layouts of half the pages each, and a short page without their notices."""
+    layouts = ["<div class=one><p>Story {i}</p><p>All rights reserved</div>", "<div class=two><p>Report {i}</p><p>Printed on paper</div>"]
+    made = [("http://h.example/", layouts[i % 2].format(i=i)) for i in range(12)] + [("http://h.example/", "<p>Gone")]
+    assert page_texts(spark, made) == [f"{('Story', 'Report')[i % 2]} {i}" for i in range(12)] + ["Gone"]
