@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby, takewhile
 
@@ -25,8 +26,12 @@ h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre se
 thead tr ul""".split())
 _CONTAINERS = set("html body div section main article center table tbody tr td".split())
 _SECTIONS = set("html body div section main article center".split())
-_NOT_TEXT = set("aside button dialog footer form head menu nav search select".split())
-# Words in class, id or role that name the parts around an article.
+_NOT_TEXT = set("aside button dialog footer head menu nav search select".split())
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_PROSE = set("article main section h1 h2 h3 h4 h5 h6 p pre blockquote".split())
+# Names of the parts that visitors write: they vary from page to page, as an article does.
+_VISITORS = set("""comment comments comment-list commentlist comments-area comments-section disqus disqus_thread respond""".split())
+# Words in class, id or role that often name the parts around an article.
 _AROUND = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
 cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related respond share sharing sidebar
 signup social sponsor sponsored subscribe toolbar widget""".split())
@@ -38,9 +43,17 @@ _HOLDERS = {"ul", "ol", "dl", "table"}
 _LONGEST_ENTRY = 60
 
 
-def _is_around(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element holds no article text; headers count only outside of an article."""
-    if tag in _NOT_TEXT or tag == "header" and not inside:
+def _is_around(tag: str, attributes: str) -> bool:
+    """Whether an element holds no text of the page's own, whatever the host's other pages have."""
+    if tag in _NOT_TEXT:
+        return True
+    names = {x for m in _NAMES.finditer(attributes) for x in m[1].lower().strip("\"'").split()} if tag in _CONTAINERS | _HOLDERS else set()
+    return bool(names & _VISITORS) and tag not in ("html", "body", "main", "article")
+
+
+def _is_hinted(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's name speaks for template; headers do so only outside of an article."""
+    if tag == "header" and not inside:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
@@ -58,11 +71,24 @@ def _tag(label: str) -> str:
     return label.partition(".")[0]
 
 
-def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
+def _without_forms(blocks: list[tuple], forms: list[int | None]) -> list[tuple]:
+    """Leave out the text of forms, but not of one that wraps the page: it holds prose or half of all text."""
+    sizes, prose = Counter(), set()
+    for (path, text, _), form in zip(blocks, forms):
+        sizes[form] += len(text)
+        if form is not None and any(_tag(x) in _PROSE for x in path[path.index("form"):]):
+            prose.add(form)
+    kept = {f for f, n in sizes.items() if f is None or f in prose or 2 * n >= sizes.total()}
+    return [b for b, f in zip(blocks, forms) if f in kept]
+
+
+def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
     """The blocks of text of a page in order, each with the labels of the block elements around it.
 
-    Text within menus, forms, adverts and the like is left out. White space inside a block is one blank.
+    The last value says whether a name around the block speaks for template. Text within menus, small forms,
+    visitors' comments and the like is left out. White space inside a block is one blank.
     """
+    forms: list[int | None] = []
     blocks, run, stack, at = [], [], [], 0
     page = page or ""
 
@@ -70,7 +96,8 @@ def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
         text = " ".join("".join(run).split())
         run.clear()
         if text and not any(s[1] for s in stack):
-            blocks.append((tuple(s[2] for s in stack if s[0] in _BLOCK), text))
+            blocks.append((tuple(s[2] for s in stack if s[0] in _BLOCK), text, any(s[3] for s in stack)))
+            forms.append(next((s[4] for s in stack if s[0] == "form"), None))
 
     def close(n: int) -> None:
         flush()
@@ -93,8 +120,11 @@ def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
             elif tag in _BLOCK:
                 flush()
         elif tag:
-            around = _is_around(tag, m[4], any(s[0] in ("article", "main") for s in stack))
-            if tag in _BLOCK or around:
+            around = _is_around(tag, m[4])
+            hinted = _is_hinted(tag, m[4], any(s[0] in ("article", "main") for s in stack))
+            if tag == "body" and any(s[0] == "head" for s in stack):
+                close(next(i for i, s in enumerate(stack) if s[0] == "head"))
+            if tag in _BLOCK or around or hinted and tag not in _VOID:
                 if tag in _BLOCK and any(s[0] == "p" for s in stack):
                     close(max(i for i, s in enumerate(stack) if s[0] == "p"))
                 for i in range(len(stack) - 1, -1, -1) if tag in _ENDS else ():
@@ -103,11 +133,11 @@ def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
                     if stack[i][0] in _ENDS[tag]:
                         close(i)
                 flush()
-                if tag != "hr" and not m[4].endswith("/"):
-                    stack.append((tag, around, _label(tag, m[4])))
+                if tag not in _VOID and not m[4].endswith("/"):
+                    stack.append((tag, around, _label(tag, m[4]), hinted, at))
     add(page[at:])
     flush()
-    return blocks
+    return _without_forms(blocks, forms)
 
 
 def _mark(path: tuple[str, ...], text: str) -> int:
@@ -125,25 +155,29 @@ def learn_wrappers(pages: DataFrame, html_column: str, fixed_share: float = 0.8,
 
     ``pages`` has ``host`` and the html. A text is template if it stands at the same place on at least ``fixed_share``
     of the different pages of its host, or of those with the same layout, if these are ``least_pages`` or more.
+    Where a name speaks for template too, half of two or more pages are enough.
     Only marks of texts are shuffled. Returns ``host``, ``pages`` and ``fixed``.
     """
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [text_blocks(p) for p in batch[html_column]]
             yield pd.DataFrame({"host": batch["host"], "layout": [_layout([b[0] for b in blocks]) for blocks in found],
-                                "marks": [list({_mark(*b) for b in blocks}) for blocks in found]})
+                                "marks": [list({_mark(p, t) for p, t, _ in blocks}) for blocks in found],
+                                "hinted": [list({_mark(p, t) for p, t, hinted in blocks if hinted}) for blocks in found]})
 
-    outlines = pages.select("host", html_column).mapInPandas(outline, "host string, layout long, marks array<long>")
+    outlines = pages.select("host", html_column).mapInPandas(outline, "host string, layout long, marks array<long>, hinted array<long>")
     outlines = written(outlines.withColumn("marks", F.array_sort("marks")).groupBy("host", "layout", F.xxhash64("marks").alias("page")).agg(
-        F.first("marks").alias("marks"), F.count(F.lit(1)).alias("rows")), "outlines")
+        F.first("marks").alias("marks"), F.first("hinted").alias("hinted"), F.count(F.lit(1)).alias("rows")), "outlines")
     # Every page counts for its layout and, with no layout, for its whole host.
     placed = outlines.where(F.size("marks") > 0).select(
-        "host", F.explode(F.array(F.col("layout"), F.lit(None).cast("long"))).alias("layout"), "marks")
-    different = placed.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("different")).where(F.col("different") >= least_pages)
-    often = placed.select("host", "layout", F.explode("marks").alias("mark")).groupBy("host", "layout", "mark").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= fixed_share * least_pages)
+        "host", F.explode(F.array(F.col("layout"), F.lit(None).cast("long"))).alias("layout"), "marks", "hinted")
+    different = placed.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
+    often = placed.select("host", "layout", "hinted", F.explode("marks").alias("mark")).groupBy("host", "layout", "mark").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.array_contains("hinted", F.col("mark"))).alias("named")).where("n > 1")
     same = (often.host == different.host) & often.layout.eqNullSafe(different.layout)
-    fixed = often.join(different, same).where(F.col("n") >= fixed_share * F.col("different")).groupBy(often.host).agg(
+    enough = (F.col("different") >= least_pages) & (F.col("n") >= fixed_share * F.col("different")) | (
+        F.col("named") & (2 * F.col("n") >= F.col("different")))
+    fixed = often.join(different, same).where(enough).groupBy(often.host).agg(
         F.collect_set("mark").alias("fixed"))
     sizes = outlines.groupBy("host").agg(F.sum("rows").alias("pages"))
     return written(sizes.join(fixed, "host", "left"), "wrappers")
@@ -167,13 +201,13 @@ def content(page: str | None, fixed: set[int]) -> str:
     blocks = []
     for around, group in groupby(text_blocks(page), key=lambda b: _list_around(b[0])):
         group = list(group)
-        varying = [(p, t) for p, t in group if _mark(p, t) not in fixed]
-        if not around or 2 * len(varying) > len(group) or any(len(t) > _LONGEST_ENTRY for _, t in varying):
+        varying = [b for b in group if _mark(*b[:2]) not in fixed]
+        if not around or 2 * len(varying) > len(group) or any(len(b[1]) > _LONGEST_ENTRY for b in varying):
             blocks += varying
-    inside = [(p, t) for p, t in blocks if _in_article(p)]
-    if inside and 2 * sum(len(t) for _, t in inside) >= sum(len(t) for _, t in blocks):
+    inside = [b for b in blocks if _in_article(b[0])]
+    if inside and sum(len(b[1]) for b in inside) >= sum(len(b[1]) for b in blocks if not b[2] and not _in_article(b[0])):
         blocks = inside
-    return "\n\n".join(t for _, t in blocks)
+    return "\n\n".join(b[1] for b in blocks)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:

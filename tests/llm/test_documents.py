@@ -222,3 +222,10 @@ def test_notices_of_each_layout_go(spark):
     layouts = ["<div class=one><p>Story {i}</p><p>All rights reserved</div>", "<div class=two><p>Report {i}</p><p>Printed on paper</div>"]
     made = [("http://h.example/", layouts[i % 2].format(i=i)) for i in range(12)] + [("http://h.example/", "<p>Gone")]
     assert page_texts(spark, made) == [f"{('Story', 'Report')[i % 2]} {i}" for i in range(12)] + ["Gone"]
+
+
+def test_names_and_forms_lose_no_article_text(spark):
+    pages = ['<article><p>A</p><img class="banner" src=x><p>B</p></article>',
+             '<article><h2 id="social-impact">C</h2><section id="related-work"><p>D</p></section></article>',
+             "<head><title>T</title><body><form id=f><div>E</div><div>F</div></form>"]
+    assert page_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == ["A\n\nB", "C\n\nD", "E\n\nF"]
