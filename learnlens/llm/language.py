@@ -104,17 +104,16 @@ def fit(texts: list[str], langs: list[str], buckets: int = 1 << 16, dim: int = 1
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                    per_language: int = 2500, max_languages: int = 200, snippet: int = 400) -> LanguageModel:
-    """Fit a model on a bounded sample of labelled rows.
+                    per_language: int = 2500, snippet: int = 400) -> LanguageModel:
+    """Fit a model of every label on a sample of the labelled rows.
 
-    At most about ``per_language`` rows of each of the ``max_languages`` most
-    common labels are used, picked by a hash of the key. Each gives one passage
+    At most about ``per_language`` rows of each label are used, picked by a hash of the key. Each gives one passage
     of up to ``snippet`` characters, of varied length and place, so the model
     also learns short texts. Rows without label or letters are left out.
     """
     rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where(
         F.col("l").isNotNull() & F.col("t").isNotNull())
-    counts = rows.groupBy("l").count().orderBy(F.desc("count"), "l").limit(max_languages)
+    counts = rows.groupBy("l").count()
     share = F.pmod(F.xxhash64("k"), F.lit(1 << 30)) / float(1 << 30)
     size = F.least(F.length("t"), (20 + F.pmod(F.xxhash64("k", F.lit(1)), F.lit(snippet - 19))).cast("int"))
     start = 1 + F.pmod(F.xxhash64("k", F.lit(2)), (F.length("t") - size + 1).cast("long")).cast("int")

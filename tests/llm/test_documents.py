@@ -170,6 +170,11 @@ def test_language(spark):
         -1: ("und", False), -2: ("und", False), -3: ("und", False), -4: ("bb", True)}
 
 
+def test_every_label_is_learned(spark):
+    made = spark.createDataFrame([(i, f"word{i % 210}", f"l{i % 210}") for i in range(420)], "doc_id long, text string, lang string")
+    assert len(language.learn_languages(made).languages) == 210
+
+
 def test_top_k(spark):
     r = np.random.default_rng(1)
     made = [(i, [float(x) for x in r.integers(-3, 4, 6) / 4]) for i in range(90)] + [
