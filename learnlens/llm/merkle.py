@@ -76,11 +76,11 @@ def _exchange(nodes: DataFrame, fanout: int) -> DataFrame:
     """
     powers = [fanout ** i for i in range(63) if fanout ** i < 1 << 62]
     full = F.array_min(F.filter(F.array(*map(F.lit, powers)), lambda p: p >= F.col("blocks")))
-    rounds = [p for p in powers if p < (nodes.agg(F.max("blocks")).first()[0] or 1)]
+    most = nodes.agg(F.max("blocks")).first()[0] or 1
     nodes = nodes.withColumn("at", F.explode(F.sequence("block", full - 1, "blocks"))).select(
         "tree", "blocks", "at", F.when(F.col("at") == F.col("block"), F.col("node")).alias("node"),
         F.array().cast(PROOF).alias("path"))
-    for step in rounds:
+    for step in (p for p in powers if p < most):
         digit = F.floor(F.col("at") / step) % fanout
         met = nodes.groupBy("tree", "blocks", (F.col("at") - digit * step).alias("mates")).agg(
             F.array_sort(F.collect_list(F.struct("at", "node", "path"))).alias("all"))
@@ -129,7 +129,8 @@ def prove(rows: DataFrame, leaf: str = "leaf", tree: str = "lang", order: str =
     nodes = leaves.drop("row").groupBy("tree", "block").applyInArrow(
         block_root, "tree string, block long, blocks long, node string")
     nodes = written(_exchange(written(nodes, "block_roots"), fanout), "tree_paths")
-    tops = _placed(nodes.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node"), ["name"])
+    tops = nodes.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node")
+    tops = written(_placed(tops, ["name"]), "tree_roots")
     names = tops.select("name", F.col("place").alias("block"))
     tops = _exchange(tops.select("tree", F.col("place").alias("block"), F.col("size").alias("blocks"), "node"), fanout)
     tops = tops.join(names, "block").select(F.col("name").alias("tree"), F.col("node").alias("root"), F.col("path").alias("top"))
