@@ -13,6 +13,7 @@ from learnlens.llm.byte_pairs import library_ids, tokenizer_file
 from learnlens.llm.chunk_recipes import exact_duplicates
 from learnlens.llm.language import learn_languages, predict_language
 from learnlens.llm.mixing import mix
+from learnlens.llm.notices import find_notices
 from learnlens.llm.records import read_records, write_records
 from learnlens.llm.reputation import judge_urls
 from learnlens.llm.scoring import score_documents
@@ -98,3 +99,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(table(spark, folder, "pages", "page_id", "url", "html")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names in short notices, and where."""
+    found = table(spark, folder, "documents", "doc_id", find_notices(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.*")
