@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlens.llm.alignment import align
 from learnlens.llm.byte_pairs import library_ids, tokenizer_file
 from learnlens.llm.chunk_recipes import exact_duplicates
 from learnlens.llm.language import learn_languages, predict_language
@@ -105,3 +106,9 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names in short notices, and where."""
     found = table(spark, folder, "documents", "doc_id", find_notices(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their links are."""
+    aligned = align(table(spark, folder, "documents", "doc_id", "text"))
+    return aligned.select("row.doc_id", *aligned.columns[1:])
