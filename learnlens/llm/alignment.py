@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.byte_pairs import tokenizer_file
+from learnlens.llm.byte_pairs import ChunkIds, tokenizer_file
 from learnlens.llm.tables import written
 
 # The byte-level tokenizer's way to cut a text before merging, fixed by its vocabulary's format.
@@ -55,16 +56,28 @@ class TokenizerPair:
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in known]) for known in (self.a_bytes, self.b_bytes))
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Both tokenizers' ids of every text; none if the text is empty or a tokenizer changes its characters."""
-        none = np.zeros(0, dtype=np.uint16)
-        out = []
-        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
-            whole = (" " + (text or "")).encode()
-            a = self.a.encode_ordinary(" " + text) if text else []
-            same = a and b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
-            out.append((np.array(a, dtype=np.uint16), np.array(b, dtype=np.uint16)) if same else (none, none))
-        return out
+        # No piece has a blank after another character, so words apart by one blank are encoded on their own.
+        apart = not any("▁" in n.lstrip("▁") for n in names)
+        self.a_ids = ChunkIds(lambda new: [array("H", self.a.encode_ordinary(c)).tobytes() for c in new])
+        self.b_ids = ChunkIds(self._pieces) if apart else None
+
+    def _pieces(self, new: list[str]) -> list[bytes]:
+        """B's ids of texts that start with a blank, which B adds itself; none where it changes the characters."""
+        blank = [self.b.piece_to_id("▁")]
+        found = [blank if c == " " else ids for c, ids in zip(new, self.b.encode([c[1:] for c in new], num_threads=1))]
+        return [array("H", ids).tobytes() if b"".join(map(self.b_bytes.__getitem__, ids)) == c.encode() else b""
+                for c, ids in zip(new, found)]
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Both tokenizers' ids of every text, 2 bytes each; none if the text is empty or a tokenizer changes its characters."""
+        wholes = [" " + t if t else "" for t in texts]
+        b_ids = self.b_ids.ids(wholes) if self.b_ids else self._pieces(wholes)
+        return [(a, b) if _size(a, self.a_sizes) == _size(b, self.b_sizes) == len(t.encode()) else (b"", b"")
+                for t, a, b in zip(wholes, self.a_ids.ids(wholes), b_ids)]
+
+
+def _size(ids: bytes, sizes: np.ndarray) -> int:
+    return int(sizes[np.frombuffer(ids, dtype=np.uint16)].sum())
 
 
 @functools.cache
@@ -151,11 +164,11 @@ def align(docs: DataFrame, text: str = "text", ranks: str | None = None, pieces:
                 found, parts = pair.encode(rows["text"].to_pylist()), []
                 for a, b in found:
                     parts.append(part)
-                    size += 2 * (len(a) + len(b))
+                    size += len(a) + len(b)
                     if size > batch_bytes:
                         part, size = part + 1, 0
                 yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int64()), "row": rows["row"],
-                                                  **{k: pa.array([f[i].tobytes() for f in found], pa.binary()) for i, k in enumerate("ab")}})
+                                                  **{k: pa.array([f[i] for f in found], pa.binary()) for i, k in enumerate("ab")}})
 
     named = docs.select(rest.alias("row"), F.col(text).alias("text"))
     coded = written(named.mapInArrow(encode, f"part long, row {named.schema['row'].dataType.simpleString()}, a binary, b binary"), "token_pairs")

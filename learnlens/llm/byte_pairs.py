@@ -25,14 +25,15 @@ def chunks(text: str) -> list[str]:
 
 
 class ChunkIds:
-    """Encodes texts by their chunks and remembers the ids of up to ``most`` chunks.
+    """Encodes texts by their chunks and remembers the ids of the chunks used lately, about ``most`` of them.
 
-    ``encode`` turns strings into their ids, packed as little-endian unsigned
-    32-bit integers and so ready to be joined.
+    ``encode`` turns strings into their ids, packed as integers of one width (in
+    bytes, little endian) and so ready to be joined.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 300_000):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 600_000):
+        # Once half of the space is used, chunks not seen since the last such time are forgotten.
+        self.encode, self.most, self.known, self.older = encode, most, {}, {}
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; none for null."""
@@ -40,9 +41,12 @@ class ChunkIds:
         # A few megabytes of text at a time bound what is added beyond ``most``.
         for start in range(0, len(texts), 256):
             parts = [chunks(t or "") for t in texts[start:start + 256]]
-            if len(self.known) > self.most:
-                self.known.clear()
-            new = list(set().union(*(p[1:] for p in parts)).difference(self.known))
+            if len(self.known) > self.most // 2:
+                self.known, self.older = {}, self.known
+            new = set().union(*(p[1:] for p in parts)).difference(self.known)
+            again = new.intersection(self.older)
+            self.known.update(zip(again, map(self.older.__getitem__, again)))
+            new = list(new - again)
             packed = self.encode([" " + c for c in new] + [p[0] for p in parts])
             self.known.update(zip(new, packed))
             find = self.known.__getitem__
