@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlens.llm.byte_pairs import ChunkIds, tokenizer_file
+from learnlens.llm.byte_pairs import tokenizer_file
 from learnlens.llm.tables import written
 
 # The byte-level tokenizer's way to cut a text before merging, fixed by its vocabulary's format.
@@ -56,28 +56,16 @@ class TokenizerPair:
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in known]) for known in (self.a_bytes, self.b_bytes))
 
-        # No piece has a blank after another character, so words apart by one blank are encoded on their own.
-        apart = not any("▁" in n.lstrip("▁") for n in names)
-        self.a_ids = ChunkIds(lambda new: [array("H", self.a.encode_ordinary(c)).tobytes() for c in new])
-        self.b_ids = ChunkIds(self._pieces) if apart else None
-
-    def _pieces(self, new: list[str]) -> list[bytes]:
-        """B's ids of texts that start with a blank, which B adds itself; none where it changes the characters."""
-        blank = [self.b.piece_to_id("▁")]
-        found = [blank if c == " " else ids for c, ids in zip(new, self.b.encode([c[1:] for c in new], num_threads=1))]
-        return [array("H", ids).tobytes() if b"".join(map(self.b_bytes.__getitem__, ids)) == c.encode() else b""
-                for c, ids in zip(new, found)]
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """Both tokenizers' ids of every text, 2 bytes each; none if the text is empty or a tokenizer changes its characters."""
-        wholes = [" " + t if t else "" for t in texts]
-        b_ids = self.b_ids.ids(wholes) if self.b_ids else self._pieces(wholes)
-        return [(a, b) if _size(a, self.a_sizes) == _size(b, self.b_sizes) == len(t.encode()) else (b"", b"")
-                for t, a, b in zip(wholes, self.a_ids.ids(wholes), b_ids)]
-
-
-def _size(ids: bytes, sizes: np.ndarray) -> int:
-    return int(sizes[np.frombuffer(ids, dtype=np.uint16)].sum())
+        out = []
+        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
+            whole = (" " + text).encode() if text else b""
+            a = array("H", self.a.encode_ordinary(" " + text) if text else [])
+            same = b"".join(map(self.b_bytes.__getitem__, b)) == whole and int(self.a_sizes[a].sum()) == len(whole)
+            out.append((a.tobytes(), array("H", b).tobytes()) if same else (b"", b""))
+        return out
 
 
 @functools.cache
@@ -180,12 +168,17 @@ def align(docs: DataFrame, text: str = "text", ranks: str | None = None, pieces:
         at_a, at_b = overlaps(a.ends, b.ends)
         return a, b, np.repeat(np.arange(len(rows)), a.counts)[at_a], a.ids[at_a].astype(np.int64) << 16 | b.ids[at_b]
 
-    def count(rows: pa.Table) -> pa.Table:
-        _, _, owner, ids = links(rows)
-        ids, n = np.unique(np.unique(owner << 32 | ids) & 0xFFFFFFFF, return_counts=True)
-        return pa.table({"part": np.full(len(ids), rows["part"][0].as_py()), "ids": ids, "n": n})
-
-    asked = written(coded.select("part", "a", "b").groupBy("part").applyInArrow(count, "part long, ids long, n long"), "linked_ids")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])).tolist() if len(parts) else []
+            for i, j in zip(starts, [*starts[1:], len(parts)]):
+                _, _, owner, ids = links(pa.Table.from_batches([batch.slice(i, j - i)]))
+                ids, n = np.unique(np.unique(owner << 32 | ids) & 0xFFFFFFFF, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"part": np.full(len(ids), parts[i]), "ids": ids, "n": n})
+
+    # Texts of a part lie together in the files, so its links are counted without a shuffle.
+    asked = written(coded.select("part", "a", "b").mapInArrow(count, "part long, ids long, n long"), "linked_ids")
     counts = written(asked.groupBy("ids").agg(F.sum("n").alias("n")), "link_counts")
     best = counts.groupBy(F.shiftright("ids", 16).alias("a")).agg(F.max("n").alias("most"))
     counts = counts.join(best, F.shiftright("ids", 16) == F.col("a")).select("ids", "n", (F.col("n") == F.col("most")).alias("best"))
