@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ def group_texts(a: Tokens, b: Tokens, last: np.ndarray) -> tuple[list[bytes], np
     return [flat[i:max(i, j - 1)] for i, j in zip(ends, ends[1:])], np.bincount(text[new_group], minlength=len(a.counts))
 
 
-def _unpacked(ids: list[bytes], sizes: np.ndarray) -> Tokens:
+def _tokens(ids: list[bytes], sizes: np.ndarray) -> Tokens:
     found = np.frombuffer(b"".join(ids), dtype=np.uint16)
     return Tokens(found, np.cumsum(sizes[found]), np.array([len(i) // 2 for i in ids]))
 
@@ -146,6 +147,7 @@ def align(docs: DataFrame, text: str = "text", ranks: str | None = None, pieces:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, part, size = tokenizer_pair(*files), TaskContext.get().partitionId() << 32, 0
+        packed = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for start in range(0, len(batch), 256):
                 rows = batch.slice(start, 256)
@@ -156,7 +158,7 @@ def align(docs: DataFrame, text: str = "text", ranks: str | None = None, pieces:
                     if size > batch_bytes:
                         part, size = part + 1, 0
                 yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int64()), "row": rows["row"],
-                                                  **{k: pa.array([f[i] for f in found], pa.binary()) for i, k in enumerate("ab")}})
+                                                  **{k: pa.array([packed(f[i]) for f in found], pa.binary()) for i, k in enumerate("ab")}})
 
     named = docs.select(rest.alias("row"), F.col(text).alias("text"))
     coded = written(named.mapInArrow(encode, f"part long, row {named.schema['row'].dataType.simpleString()}, a binary, b binary"), "token_pairs")
@@ -164,7 +166,8 @@ def align(docs: DataFrame, text: str = "text", ranks: str | None = None, pieces:
     def links(rows: pa.Table) -> tuple[Tokens, Tokens, np.ndarray, np.ndarray]:
         """Tokens of both sides, each link's text, and its two ids as one number."""
         pair = tokenizer_pair(*files)
-        a, b = (_unpacked(rows[k].to_pylist(), sizes) for k, sizes in (("a", pair.a_sizes), ("b", pair.b_sizes)))
+        unpack = zstandard.ZstdDecompressor().decompress
+        a, b = (_tokens(list(map(unpack, rows[k].to_pylist())), sizes) for k, sizes in (("a", pair.a_sizes), ("b", pair.b_sizes)))
         at_a, at_b = overlaps(a.ends, b.ends)
         return a, b, np.repeat(np.arange(len(rows)), a.counts)[at_a], a.ids[at_a].astype(np.int64) << 16 | b.ids[at_b]
 
