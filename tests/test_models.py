@@ -23,6 +23,15 @@ def test_exact_auc_matches_pairs(spark):
     assert got.auc == pytest.approx(u / (len(pos) * len(neg)), abs=1e-12)
 
 
+def test_auc_and_metrics_per_group_equal_single_ones(spark):
+    rnd = random.Random(5)
+    rows = [(g, rnd.randint(0, 20) / 20, rnd.randint(0, 1)) for g in "aab" for _ in range(90)] + [("c", 0.5, 1)]
+    df = spark.createDataFrame(rows, "g string, p double, label int").withColumn("predicted", (F.col("p") > 0.5).cast("int"))
+    for measure in (M.roc_auc, M.classifier_metrics):
+        by = {r[0]: tuple(r)[1:] for r in measure(df, by=("g",)).collect()}
+        assert by == {g: tuple(measure(df.where(F.col("g") == g)).first()) for g in "abc"}
+
+
 def test_auc_empty_class_is_null(spark):
     r = M.roc_auc(spark.createDataFrame([(0.3, 1), (0.9, 1)], "p double, label int")).first()
     assert r.n_neg == 0 and r.auc is None
