@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.operators import graph as G
+from learnlens.operators.skipgram import skip_gram
 from learnlens.session import file_marks, list_names, path_exists, work_path
 from learnlens.sources.tables import Tables, table_format, table_path
 
@@ -79,7 +80,7 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 # What the graph is built from. Raise the version when the walks or vectors of the same tables change.
 _GRAPH_TABLES = ("training_unit_test_scores", "evaluation_unit_test_scores", "assignment_relationships",
                  "assignment_details", "action_logs", "sequence_details")
-_STATE_VERSION = 4
+_STATE_VERSION = 5
 
 
 def _state_dir(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
@@ -119,7 +120,7 @@ def entity_node_vectors(spark: SparkSession, data_dir: str, dim: int = 32, reuse
     done = _finished_attempt(spark, folder) if reuse else None
     if done is None:
         done = os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
-        G.node_vectors(_entity_walks(spark, data_dir), dim=dim).write.parquet(done)
+        skip_gram(_entity_walks(spark, data_dir), dim=dim).write.parquet(done)
     return spark.read.parquet(done)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import pandas as pd
 from learnlens.operators import graph as G
+from learnlens.operators.skipgram import skip_gram
 
 
 def _edges(spark):
@@ -65,7 +66,7 @@ def test_word_vector_round_trip(spark):
 def test_node_vectors_shape(spark):
     edges = _edges(spark)
     walks = G.random_walks(spark, edges, tempfile.mkdtemp(prefix="walks-"), num_walks=5, walk_length=5)
-    vecs = G.node_vectors(walks, dim=8, partitions=2)
+    vecs = skip_gram(walks, dim=8)
     rows = vecs.collect()
     assert len(rows) == 34 and all(len(r.vector) == 8 for r in rows)
     assert vecs.where(F.exists("vector", lambda x: F.isnan(x))).count() == 0
