@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlens.llm.byte_pairs import ChunkIds, tokenizer_file
+from learnlens.llm.tables import written
 
 # The pre-tokenizer's pattern and its printable stand-ins for bytes, fixed by the tokenizer file's format.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -211,10 +212,21 @@ def look_up(automaton: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000, longest: int = 64) -> list[str]:
-    """The ``most`` commonest words between blanks, counted over all texts; at most ``longest`` characters each."""
+    """Up to ``most`` of the commonest words between blanks, counted over all texts; at most ``longest`` characters each.
+
+    The least count that keeps within ``most`` is found first, from the number of words per range of counts, so
+    that only the chosen words travel to the driver.
+    """
     word = F.explode(F.split(F.col(text), " ", -1)).alias("word")
-    counts = docs.select(word).where(F.length("word").between(1, longest)).groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counts = written(docs.select(word).where(F.length("word").between(1, longest)).groupBy("word").count(), "word_counts")
+    level = F.floor(F.log("count") * 16)
+    floor, room = None, most
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        room -= row.n
+        if room < 0:
+            break
+        floor = row.level
+    return [r.word for r in counts.where(level >= floor).collect()] if floor is not None else []
 
 
 def publish_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:

@@ -82,3 +82,10 @@ def test_damage_is_noticed(tmp_path):
         (tmp_path / "f").write_bytes(bad)
         with open(tmp_path / "f", "rb") as f, pytest.raises(ValueError):
             records.read_frame(f, 0)
+
+
+def test_frequent_words_are_the_commonest_within_the_bound(spark):
+    texts = [" ".join(f"w{i}" for i in range(40) for _ in range(2 ** (i // 8))) for _ in range(3)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None, "", "  ", "x" * 99]], "text string")
+    assert sorted(transducer.frequent_words(rows, most=20)) == sorted(f"w{i}" for i in range(24, 40))
+    assert transducer.frequent_words(rows, most=3) == [] and len(transducer.frequent_words(rows)) == 40
