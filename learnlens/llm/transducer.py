@@ -81,7 +81,7 @@ class PairMerger:
     def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """``merge`` for many pieces side by side: all ids in a row, and the number of ids of each piece."""
         ids = np.array(self.first)[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-        owner, done = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]), []
+        owner, done = np.repeat(np.arange(len(pieces)), np.array([len(p) for p in pieces], dtype=int)), []
         rank = np.full(len(ids), _NO_PAIR)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         rank[inside] = self._ranks(ids[inside], ids[inside + 1])
@@ -124,7 +124,7 @@ class PairMerger:
             count.append(len(found))
             pieces += found
         ids, sizes = self.merge_all([p.encode() for p in pieces])
-        packed, ends = ids.astype("<u4").tobytes(), 4 * np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(count))]
+        packed, ends = ids.astype("<u4").tobytes(), 4 * np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(np.array(count, dtype=int)))]
         ends = ends.tolist()
         return [out.get(i, packed[a:b]) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
 
