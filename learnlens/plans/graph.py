@@ -78,16 +78,20 @@ def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # What the graph is built from. Raise the version when the walks or vectors of the same tables change.
-_GRAPH_TABLES = ("training_unit_test_scores", "evaluation_unit_test_scores", "assignment_relationships",
+GRAPH_TABLES = ("training_unit_test_scores", "evaluation_unit_test_scores", "assignment_relationships",
                  "assignment_details", "action_logs", "sequence_details")
 _STATE_VERSION = 5
 
 
+def input_key(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...], **params) -> str:
+    """A name for work on exactly these files: rewritten tables lead to another one."""
+    files = [file_marks(spark, table_path(data_dir, n, table_format(spark, data_dir, n))) for n in tables]
+    return hashlib.sha1(repr((_STATE_VERSION, kind, data_dir, files, sorted(params.items()))).encode()).hexdigest()[:16]
+
+
 def _state_dir(spark: SparkSession, kind: str, data_dir: str, **params) -> str:
-    """A folder for finished work on exactly these files: rewritten tables lead to another one."""
-    files = [file_marks(spark, table_path(data_dir, n, table_format(spark, data_dir, n))) for n in _GRAPH_TABLES]
-    key = hashlib.sha1(repr((_STATE_VERSION, kind, data_dir, files, sorted(params.items()))).encode()).hexdigest()[:16]
-    return work_path(spark, "walk_state", key)
+    """A folder for finished work on the graph's tables."""
+    return work_path(spark, "walk_state", input_key(spark, kind, data_dir, GRAPH_TABLES, **params))
 
 
 def random_walks(spark: SparkSession, data_dir: str, num_walks: int = 100, walk_length: int = 10,

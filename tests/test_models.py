@@ -126,3 +126,16 @@ def test_model_search_runs_small(spark):
     found = M.model_search(df, draws=2, folds=2, families=["rf"], parallelism=2)
     model, params, auc = found["rf"]
     assert 0.5 < auc <= 1.0 and "numTrees" in params
+
+
+def test_importances_come_from_the_saved_models(spark, data_root):
+    from learnlens.plans import models
+    data_dir = os.path.join(data_root, "sf0.001")
+    found = models.feature_importance(spark, data_dir).toPandas()
+    runs = list_names(spark, work_path(spark, "unit_test_score_model"))
+    again = models.feature_importance(spark, data_dir).toPandas()
+    assert runs == list_names(spark, work_path(spark, "unit_test_score_model"))
+    assert set(found["model"]) == {"rf", "et", "gbc"} and len(again) == len(found)
+    for _, part in found.groupby("model"):
+        assert part["importance"].sum() == pytest.approx(1) and sorted(part["rank"]) == list(range(1, len(part) + 1))
+        assert part.sort_values("rank")["importance"].is_monotonic_decreasing
