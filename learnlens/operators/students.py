@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlens.operators.actions import in_unit_verdict
+from learnlens.operators.actions import HELP_OR_WRONG, in_unit_verdict
 
 
 def student_skill_mastery(logs: DataFrame, scores: DataFrame, assignments: DataFrame, problems: DataFrame) -> DataFrame:
@@ -42,3 +42,53 @@ def study_sessions(logs: DataFrame, assignments: DataFrame, gap_minutes: int = 3
     seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
     return sessions.select("student_id", "session_start", "session_end", seconds.alias("duration_seconds"),
                            "n_events", "n_assignments", "n_problems")
+
+
+def help_effectiveness(logs: DataFrame) -> DataFrame:
+    """Per hint and explanation: what follows it, beside how often a retry without help succeeds on the same problem.
+
+    Rows of one assignment, problem and time are one moment: help if anything was requested, else wrong or right. Repeated
+    rows thus change nothing, and the log is reduced to moments before they are put in order. A rate is
+    null if nothing right or wrong followed.
+    """
+    key, action = ["assignment_log_id", "problem_id"], F.col("action")
+    given = [F.collect_set(F.when(action == f"{kind}_requested", F.col(f"{kind}_id"))).alias(kind) for kind in ("hint", "explanation")]
+    moments = logs.where(F.col("problem_id").isNotNull() & action.isin("correct_response", *HELP_OR_WRONG)).groupBy(*key, "timestamp").agg(
+        F.when(F.max(action.endswith("_requested")), "help").when(F.max(action == "wrong_response"), "wrong").otherwise("right").alias("moment"), *given)
+    moments = moments.withColumn("then", F.lead("moment").over(Window.partitionBy(*key).orderBy("timestamp")))
+
+    def followed(what: str) -> Column:
+        return F.count_if(F.col("then") == what)
+
+    def rate() -> Column:
+        return F.count_if(F.col("then") == "right") / F.nullif(F.count_if(F.col("then").isin("right", "wrong")), F.lit(0))
+
+    retries = moments.where("moment = 'wrong'").groupBy("problem_id").agg(rate().alias("retry_rate"))
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("help_id")))
+
+    read = F.concat(named("hint"), named("explanation"))
+    helps = moments.select("problem_id", "then", F.explode(read).alias("h")).groupBy("problem_id", "h.kind", "h.help_id").agg(
+        F.count(F.lit(1)).alias("n_requests"), followed("right").alias("n_right"), followed("wrong").alias("n_wrong"),
+        followed("help").alias("n_more_help"), F.count_if(F.col("then").isNull()).alias("n_left"), rate().alias("correct_rate"))
+    return helps.join(retries, "problem_id", "left")
+
+
+def class_homework_report(assignments: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per class and assigned sequence: who finished, how late and how fast, and the problem that most students failed.
+
+    The hardest problem has the largest share of failed practice; ties go to the more practised one, then to the smallest id.
+    """
+    key = ["class_id", "sequence_id"]
+    start, end = F.unix_micros("assignment_start_time"), F.unix_micros("assignment_end_time")
+    work = assignments.groupBy(*key).agg(
+        F.count_distinct("student_id").alias("n_students"), F.count(F.lit(1)).alias("n_assignments"),
+        F.count_if(F.col("assignment_end_time").isNull()).alias("n_unfinished"),
+        F.count_if(F.col("assignment_end_time") > F.col("assignment_due_date")).alias("n_late"),
+        F.median((end - start) / 6e7).alias("median_minutes"))
+    tried = in_unit_verdict(logs).join(assignments.select("assignment_log_id", *key), "assignment_log_id")
+    tried = tried.groupBy(*key, "problem_id").agg(F.count(F.lit(1)).alias("n"), F.avg(1 - F.col("verdict")).alias("share"))
+    hardest = tried.groupBy(*key).agg(F.min(F.struct((-F.col("share")).alias("share"), -F.col("n"), "problem_id")).alias("h")).select(
+        *key, F.col("h.problem_id").alias("hardest_problem"), (-F.col("h.share")).alias("failed_share"))
+    return work.join(hardest, key, "left")
