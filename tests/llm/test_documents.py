@@ -234,3 +234,47 @@ def test_names_and_forms_lose_no_article_text(spark):
              '<article><h2 id="social-impact">C</h2><section id="related-work"><p>D</p></section></article>',
              "<head><title>T</title><body><form id=f><div>E</div><div>F</div></form>"]
     assert page_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == ["A\n\nB", "C\n\nD", "E\n\nF"]
+
+
+def test_tree_matching_finds_the_best_pairs():
+    """Against all ways to pair two small random trees."""
+    r = random.Random(8)
+
+    def brute(a, b):
+        if a[0] != b[0] or isinstance(a[1], int) != isinstance(b[1], int):
+            return 0
+        if isinstance(a[1], int):
+            return 1 + wrappers._SAME * (a[1] == b[1])
+
+        def rest(i, j):
+            if i == len(a[1]) or j == len(b[1]):
+                return 0
+            here = brute(a[1][i], b[1][j])
+            return max(rest(i + 1, j), rest(i, j + 1), here + rest(i + 1, j + 1) if here else 0)
+        return 1 + rest(0, 0)
+
+    def page():
+        places = [("body",), ("body", "div"), ("body", "div", "p"), ("body", "ul", "li"), ("p",)]
+        return wrappers.tree(wrappers.outline([(r.choice(places), r.choice("abc"), False) for _ in range(r.randrange(7))]))
+
+    for _ in range(300):
+        a, b = page(), page()
+        score, pairs = wrappers.match(a, b)
+        assert score == brute(a, b) and sum(x == y for x, y in pairs) == score // wrappers._SAME
+    deep = wrappers.tree(wrappers.outline([(("div",) * 5000, "x", False)]))
+    assert wrappers.match(deep, deep)[0] > wrappers._SAME
+
+
+def test_page_alone_on_its_host(spark):
+    """Header, sidebar and newsletter form go without a second page to compare with; shared notices by other hosts' pages."""
+    page = ("<body><div class=site-header><h2>Site {i}</h2></div><div class=content><h2>Title {i}</h2><p>Story {i} of some length</p></div>"
+            "<div class=box>Made with a kit</div><div class=sidebar><h3>Recent {i}</h3></div><form><p>Letters {i}</p><input></form>")
+    made = [(f"http://h{i}.example/", page.format(i=i)) for i in range(6)]
+    made.append(("http://other.example/", "<div class=widget>All of the text</div>"))
+    assert page_texts(spark, made) == [f"Title {i}\n\nStory {i} of some length" for i in range(6)] + ["All of the text"]
+
+
+def test_moved_text_is_no_template(spark):
+    """A text that stands in another order than its neighbours on most pages still meets itself on the models."""
+    made = [("http://h.example/", "".join(f"<p>{x}</p>" for x in (["Notice"] + [f"Part {i} {j}" for j in range(i % 4)]))) for i in range(12)]
+    assert page_texts(spark, made) == ["\n\n".join(f"Part {i} {j}" for j in range(i % 4)) for i in range(12)]
