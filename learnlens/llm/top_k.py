@@ -58,8 +58,8 @@ def _each_pair(find: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, parts: int = 4, block: int = 2048) -> DataFrame:
     """The k highest inner products of each query with all other vectors, ties to the smaller id.
 
-    ``vectors`` has ``id`` (long) and ``v`` (array of long); rows with a null in
-    either take no part, a repeated id counts once, and only vectors of one length are compared.
+    ``vectors`` has ``id`` (long) and ``v`` (array of long); rows with a null in either and vectors without
+    components take no part, a repeated id counts once, with its least vector, and only vectors of one length are compared.
 
     Components are dealt into ``parts`` lists of partial scores. Phase one gathers
     each list's best k entries and their whole scores; the k-th best is a safe
@@ -68,7 +68,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, parts: int = 4, blo
     three resolves their remaining parts and keeps those at or above the cutoff.
     Query blocks, with their cutoffs, travel to blocks of candidates, so no task holds more than one of each.
     """
-    rows = written(vectors.where(F.col("id").isNotNull() & F.col("v").isNotNull()), "vectors")
+    rows = written(vectors.where(F.col("id").isNotNull() & (F.size("v") > 0)), "vectors")
     blocks = written(_blocks(rows, "block", block), "candidate_blocks")
     queries = written(_blocks(rows.where(is_query), "query", block // 2), "query_blocks")
     n = max(1, -(-rows.count() // block))
