@@ -109,10 +109,51 @@ def test_mix_reaches_targets(docs, rows):
     assert sum(target.values()) == pytest.approx(1.5 * sum(sizes.values()))
     free = {s: target[s] / w for s, w in zip(("a", "b", "ä", None), (5, 2, 1, 5)) if target[s] < 2 * sizes[s] - 1e-6}
     assert len({round(x, 3) for x in free.values()}) == 1
-    assert all(abs(taken[s] - target[s]) < 0.03 * target[s] for s in sizes)
+    assert all(abs(taken[s] - target[s]) <= 2 for s in sizes)
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("slice_rows", [20, 10_000])
+def test_mix_is_a_pareto_sample_filled_up(spark, monkeypatch, slice_rows):
+    """Against the same sampling done one document after another, and against the best sum that can be reached."""
+    monkeypatch.setattr(mixing, "_BUCKET_ROWS", slice_rows)
+    r = random.Random(12)
+    made = [(i, " ".join("w" * int(r.paretovariate(0.8) * 3 % 500)), "ab"[i % 3 > 0], 7) for i in range(150)] + [(None, "x y", "a", 7)] * 2
+    table = spark.createDataFrame(made, "doc_id long, text string, source string, mix int")
+    out = mixing.mix(table).collect()
+    assert len(out) == len(made) and out[0].__fields__ == ["doc_id", "text", "source", "mix"]
+    plan = mixing.inclusion(*_sizes(table), most=2.0, lean=0.1).collect()
+    for source in plan:
+        mine = [x for x in out if x.source == source.source_key[1:] and x.mix.size]
+        chances = {n: (c.copies, c.chance) for n, c in source.classes.items()}
+        assert len({c + p for c, p in chances.values()}) > 1 or source.target == 2 * source.source_size
+        taken = sum(x.mix.size * x.mix.copies for x in mine)
+        sums = {0}
+        for x in mine:
+            copies, chance = chances[x.mix.size.bit_length()]
+            assert x.mix.copies - copies in ((0, 1) if chance else (0,))
+            sums |= {s + x.mix.size for s in sums} if chance else set()
+        certain = sum(x.mix.size * chances[x.mix.size.bit_length()][0] for x in mine)
+        assert abs(taken - source.target) <= min(abs(certain + s - source.target) for s in sums) + 1
+        if slice_rows > len(made):
+            hashes = spark.createDataFrame([(x.doc_id,) for x in mine], "k long").select(F.xxhash64(F.lit(11), "k")).collect()
+            order = []
+            for x, (h,) in zip(mine, hashes):
+                u, (copies, p) = (((h % 2 ** 64) >> 11) + 0.5) / 2 ** 53, chances[x.mix.size.bit_length()]
+                order += [(u / (1 - u) * (1 - p) / p, x.doc_id or -1, x.mix.size, x.mix.copies > copies)] if p else []
+            rest, wrong = source.rest, 0
+            for _, _, size, more in sorted(order):
+                wrong += more != (size <= rest)
+                rest -= size * (size <= rest)
+            # One more document and one exchange close the sum.
+            assert wrong <= 3
+
+
+def _sizes(table):
+    sizes = table.select("source", mixing._source_key(F.col("source")).alias("source_key"), mixing.n_words(F.col("text")).alias("size"))
+    return sizes, mixing.source_targets(sizes, (5, 2, 1), 1.5, 2.0)
+
+
 def test_scores(docs, rows):
     training = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     found = {r.doc_id: r for r in scoring.score_documents(docs, training).collect()}
@@ -178,7 +219,7 @@ def test_every_label_is_learned(spark):
 def test_top_k(spark):
     r = np.random.default_rng(1)
     made = [(i, [float(x) for x in r.integers(-3, 4, 6) / 4]) for i in range(90)] + [
-        (90, None), (91, [None] * 6), (92, [float("nan")] * 6), (93, [float("inf")] * 6)]
+        (90, None), (91, [None] * 6), (92, [float("nan")] * 6), (93, [float("inf")] * 6), (94, []), (100, [])]
     v = {i: np.floor(1024 * np.array(x)) for i, x in made[:90]}
     rows = spark.createDataFrame(made, "id long, x array<float>").select("id", top_k.whole_vector(F.col("x")).alias("v"))
     found = sorted(tuple(r) for r in top_k.top_k(rows, F.col("id") % 10 == 0, k=7, block=16).collect())
