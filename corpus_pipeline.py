@@ -13,34 +13,54 @@ from learnlens.llm.tables import table, written
 from learnlens.llm.transducer import transcode
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows, each as one struct with a number of its own: ids may be missing or repeated."""
+    return written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered_rows")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select("number"), "number", "left_anti").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is clear; those without letters or below the calibrated bound go."""
+    """Keep documents whose language is clear; those without letters or below the calibrated bound go.
+
+    Null and empty texts have no letters. Each row is judged by its text alone, whatever its id.
+    """
     return docs.where(predict_language(learn_languages(docs), F.col("text")).accepted)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of texts that are equal but for white space."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one row of each group of texts that are equal but for white space.
+
+    The longest text stays, of equally long ones the first row. Ids do not matter: they may be null or repeated.
+    """
+    rows = _numbered(docs)
+    return _without(rows, exact_duplicates(rows.select("number", "row.text"), "number").where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the first row of each near-duplicate group. Ids do not matter: they may be null or repeated."""
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates(rows.select("number", "row.text"), "number").where("number != component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
-    mixed = mix(docs)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select(*docs.columns)
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Null sources form one source. Rows of one source that share an id, or have none, and are of like length are repeated
+    or left out together. Texts without words go.
+    """
+    mixed = mix(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row")))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, as little-endian 2-byte integers, and the length of the text that they decode to."""
-    coded = transcode(docs, lambda ids, decoded: (len(ids), len(decoded), ids.astype("<u2").tobytes()),
+    """Each document's token ids, as little-endian 4-byte integers, and the length of the text that they decode to.
+
+    Null texts have no tokens. Every row is encoded by itself, so repeated rows and ids stay.
+    """
+    coded = transcode(docs, lambda ids, decoded: (len(ids), len(decoded), ids.astype("<u4").tobytes()),
                       "n_tokens long, decoded_chars long, ids binary")
     return coded.select("doc_id", "lang", "source", "coded.*")
 
