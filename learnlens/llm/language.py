@@ -119,7 +119,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
     start = 1 + F.pmod(F.xxhash64("k", F.lit(2)), (F.length("t") - size + 1).cast("long")).cast("int")
     sample = (rows.join(F.broadcast(counts), "l").where(share * F.col("count") < per_language)
               .select("k", "l", F.substring(F.col("t"), start, size).alias("t")).toPandas().sort_values(["k", "l", "t"]))
-    sample = sample[[bool(_LETTER.search(t)) for t in sample["t"]]]
+    sample = sample[np.array([bool(_LETTER.search(t)) for t in sample["t"]], dtype=bool)]
     return fit(list(sample["t"]), list(sample["l"]))
 
 
