@@ -152,11 +152,14 @@ def _swap(near: DataFrame) -> DataFrame:
         0))).alias("gap")).where("gap != 0")
     # A taken document looks for one that is larger by the gap: the nearest in a common order.
     near = near.join(gaps, "source_key").withColumn("value", F.col("size") + F.when(F.col("taken"), F.col("gap")).otherwise(0))
-    order = Window.partitionBy("source_key").orderBy("value", "taken", "document")
     other = F.when(~F.col("taken"), F.struct("value", "document"))
-    near = near.withColumns({
-        "under": F.last(other, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)),
-        "over": F.first(other, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))}).where("taken")
+
+    def nearest(*order: Column) -> Column:
+        return F.last(other, ignorenulls=True).over(Window.partitionBy("source_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    # Both windows only look back, which takes one step a row.
+    near = near.withColumns({"under": nearest(F.asc("value"), F.asc("taken"), F.asc("document")),
+                             "over": nearest(F.desc("value"), F.asc("taken"), F.desc("document"))}).where("taken")
     pairs = near.select("source_key", "gap", "value", "document", F.explode(F.array("under", "over")).alias("other")).where("other is not null")
     miss = F.abs(F.col("value") - F.col("other.value"))
     return pairs.where(miss < F.abs("gap")).groupBy("source_key").agg(F.min(F.struct(
