@@ -228,6 +228,20 @@ def test_top_k(spark):
     assert top_k.top_k(rows.limit(0), F.col("id") % 10 == 0).count() == 0
 
 
+def test_search_block_computes_few_whole_scores():
+    r = np.random.default_rng(2)
+    for scale in (1, 2 ** 14, 2 ** 17):
+        v = np.floor(1024 * r.normal(0, 0.125, (6000, 64))).astype(np.int64) * scale
+        v[3000:3400] = v[7]
+        ids, scores = np.arange(6000), v[:200] @ v.T
+        scores[ids[:200], ids[:200]] = -2 ** 62
+        found = list(top_k.search_block(ids[:200], v[:200], ids, v, 10, 4))
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+        assert (np.concatenate([f[1] for f in found]).reshape(-1, 10) == order).all()
+        assert (np.concatenate([f[2] for f in found]).reshape(-1, 10) == np.take_along_axis(scores, order, 1)).all()
+        assert sum(f[3] for f in found) < scores.size / 2
+
+
 def test_urls(spark):
     urls = ["http://A.Good.com/x?y", "https://good.com", "http://bad.org/en/1#top", "nothing", None] + ["http://w.worse.org/a"] * 30
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
