@@ -49,3 +49,24 @@ def test_local_session_without_setting_keeps_one_private_folder():
 def test_cluster_session_without_setting_is_an_error():
     with pytest.raises(RuntimeError):
         S.checkpoint_root(_Session("yarn", "app-unset-cluster"))
+
+
+def test_large_tables_get_more_tasks_not_larger_ones(spark, tmp_path):
+    names = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.maxPartitionBytes",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {n: spark.conf.get(n, None) for n in names}
+    path = str(tmp_path / "t")
+    spark.range(50_000).write.parquet(path)
+    size = sum(length for _, length, _ in S.file_marks(spark, path))
+    try:
+        S.fit_tasks(spark, path)
+        assert {n: spark.conf.get(n, None) for n in names} == before
+        S.fit_tasks(spark, path, shuffled=size // 500, piece=size // 10)
+        assert int(spark.conf.get(names[0])) >= 500
+        assert [int(spark.conf.get(n)) for n in names[1:]] == [size // 10] * 2
+        assert spark.read.parquet(path).groupBy("id").count().count() == 50_000
+        S.fit_tasks(spark, path, shuffled=size, piece=size // 2)
+        assert int(spark.conf.get(names[0])) >= 500
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
