@@ -114,3 +114,9 @@ def test_split_rows(spark, small):
     col = "action_problem_started"
     st = std.where(F.col("split") == "train").agg(F.avg(col), F.stddev_pop(col)).first()
     assert st[0] == pytest.approx(0.0, abs=1e-9) and st[1] == pytest.approx(1.0, abs=1e-9)
+
+
+def test_feature_importance_reads_the_saved_training_rows(spark, small, monkeypatch):
+    first = models.feature_importance(spark, small).count()
+    monkeypatch.setattr(models, "_model_inputs", None)
+    assert models.feature_importance(spark, small).count() == first > 0
