@@ -120,3 +120,11 @@ def test_feature_importance_reads_the_saved_training_rows(spark, small, monkeypa
     first = models.feature_importance(spark, small).count()
     monkeypatch.setattr(models, "_model_inputs", None)
     assert models.feature_importance(spark, small).count() == first > 0
+
+
+def test_wide_problem_values_are_joined_last(spark, small):
+    t = Tables(spark, small)
+    rows = FE.feature_rows(t.training_unit_test_scores, t.evaluation_unit_test_scores, t.assignment_relationships, t.action_logs,
+                           t.assignment_details, t.sequence_details, t.problem_details)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert next(line for line in plan.splitlines() if "Join " in line).count("problem_id#") == 2
