@@ -92,3 +92,22 @@ def test_state_follows_rewritten_tables(spark, data_root, tmp_path):
     os.chmod(path, 0o644)
     rows.to_parquet(path)
     assert before != graph._state_dir(spark, "walks", str(folder))
+
+
+def test_walks_do_not_depend_on_blocks_and_travel_packed(spark):
+    """Walkers hop as packed numbers, so a hop takes few bytes; numbers and names give the same walks."""
+    from learnlens.operators import walks as W
+    edges, state = _edges(spark), tempfile.mkdtemp(prefix="walks-")
+    named = {(r.node, r.walk_index): r.walk for r in G.random_walks(spark, edges, state, num_walks=1000, walk_length=4).collect()}
+    names = {r.id: r.node for r in W.walk_nodes(spark, state).collect()}
+    numbered = G.random_walks(spark, edges, state, num_walks=1000, walk_length=4, named=False).collect()
+    assert {(names[r.node], r.walk_index): [names[n] for n in r.walk] for r in numbered} == named and len(named) == 34_000
+    hop = [os.path.join(state, n) for n in os.listdir(state) if n.startswith("step=3")][0]
+    assert sum(os.path.getsize(os.path.join(hop, n)) for n in os.listdir(hop)) < 8 * len(named)
+
+
+def test_packed_numbers_come_back():
+    import numpy as np
+    from learnlens.operators.walks import pack, unpack
+    for numbers in ([], [5], [-2 ** 63, 2 ** 63 - 1, 0, -1], range(100_000)):
+        assert unpack(pack(np.array(numbers, np.int64))).tolist() == list(numbers)
