@@ -70,3 +70,22 @@ def test_large_tables_get_more_tasks_not_larger_ones(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_tasks_follow_rows_where_files_pack_well(spark, tmp_path):
+    names = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.maxPartitionBytes",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    before = {n: spark.conf.get(n, None) for n in names}
+    path = str(tmp_path / "t")
+    spark.range(100_000).selectExpr("'same' AS v").write.parquet(path)
+    size = sum(length for _, length, _ in S.file_marks(spark, path))
+    try:
+        S.fit_tasks(spark, path, shuffled=16_000, piece=160_000, rows=100_000)
+        assert int(spark.conf.get(names[0])) >= 100
+        piece = int(spark.conf.get(names[1]))
+        # 160,000 bytes are meant for 10,000 rows, a tenth of the table.
+        assert 0 < piece <= size // 10 and int(spark.conf.get(names[2])) == piece
+        assert int(spark.conf.get(names[3])) == 4 * piece
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
