@@ -64,3 +64,17 @@ def test_counts_multiply_by_copies_and_modes_tie_to_smallest(spark):
     assert len(modes) == 1
     # max_attempts values over T1's rows: 2, 2, 1, 1, -1 -> tie between 1 and 2 at two rows each.
     assert modes[0].mode_max_attempts == 1.0
+
+
+def test_matched_pairs_are_built_once_without_collecting_them(spark):
+    logs = _logs(spark, [("IU1", 1, "p1", "correct_response"), ("IU1", 2, "p1", "correct_response"),
+                         ("IU1", 3, "p2", "wrong_response"), ("IU1", 4, "p3", "open_response")])
+    # Score rows and links are repeated on purpose.
+    rels = spark.createDataFrame([("T1", "IU1")] * 2, SCHEMAS["assignment_relationships"])
+    scores = spark.createDataFrame([("T1", "q", 1)] * 2 + [("T1", "q", 0)], SCHEMAS["unit_test_scores"])
+    pairs = A.matched_verdict_pairs(scores, rels, logs)
+    got = sorted((r.problem_id, r.score, r.problem_id_action) for r in pairs.collect())
+    assert got == [("q", 0, "p2"), ("q", 1, "p1"), ("q", 1, "p3")]
+    # The last step is a join, not an aggregate over all pairs.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
