@@ -78,3 +78,20 @@ def test_matched_pairs_are_built_once_without_collecting_them(spark):
     # The last step is a join, not an aggregate over all pairs.
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan[:plan.index("Join")]
+
+
+def test_rows_without_problem_are_not_gathered_in_one_task(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        logs = _logs(spark, [("IU1", 1, None, "assignment_started"), ("IU1", 2, "p1", "problem_started", 2.0, "hint")])
+        rels = spark.createDataFrame([("T1", "IU1")], SCHEMAS["assignment_relationships"])
+        train = spark.createDataFrame([("T1", "q", 1)], SCHEMAS["training_unit_test_scores"])
+        ev = spark.createDataFrame([], SCHEMAS["evaluation_unit_test_scores"])
+        features = A.action_features(train, ev, rels, logs)
+        plan = features._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [problem_id" not in plan
+        row = features.first()
+        assert (row.action_assignment_started, row.available_core_tutoring_hint, row.mode_max_attempts) == (1, 1, -1.0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
