token_records: encode whole texts with a faster library

Symptom: op5_token_records spent most of its CPU time in Python, turning texts into token ids.
Evidence: over 0.1 GB, 621 of its 715 CPU seconds a GB were Python; most words were new to a worker, so remembering their ids saved little and cost lookups.
Fix: whole texts go to tiktoken, built from the same tokenizer file; the tokenizers library stays for texts with white-space runs that tiktoken refuses.
Effect: at 0.6 GB of input CPU 579 -> 332 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4935 -> 1652 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 269 -> 200 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -1,4 +1,4 @@
-"""Byte-level byte-pair ids of whole texts, looked up chunk by chunk."""
+"""Byte-level byte-pair ids of whole texts, encoded at once or looked up chunk by chunk."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ def chunks(text: str) -> list[str]:
 class ChunkIds:
     """Encodes texts by their chunks and remembers the ids of up to ``most`` chunks.
 
+    If ``most`` is 0, texts are encoded whole, which is cheaper where ``encode`` takes less time than the lookups.
     ``encode`` turns strings into their ids, packed as little-endian unsigned
     32-bit integers and so ready to be joined.
     """
@@ -36,6 +37,8 @@ class ChunkIds:
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; none for null."""
+        if not self.most:
+            return self.encode([t or "" for t in texts])
         out = []
         # A few megabytes of text at a time bound what is added beyond ``most``.
         for start in range(0, len(texts), 256):
@@ -51,12 +54,36 @@ class ChunkIds:
 
 
 @functools.cache
-def library_ids(path: str) -> ChunkIds:
-    """Chunk ids from the tokenizers library, kept for the life of a worker process."""
+def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return ChunkIds(lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    return tokenizer
+
+
+@functools.cache
+def library_ids(path: str) -> ChunkIds:
+    """Ids of whole texts from the tiktoken library, loaded once in a worker process.
+
+    It refuses texts with very long runs of white space. The tokenizers library encodes those, with the same
+    ids for any text but in more time.
+    """
+    import tiktoken
+    from tiktoken_ext.openai_public import r50k_pat_str
+
+    from learnlens.llm.transducer import PairMerger
+
+    known = PairMerger(path)
+    ranks = {token: i for i, token in enumerate(known.bytes) if token and i not in known.special.values()}
+    fast = tiktoken.Encoding("byte-level", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens=known.special)
+
+    def encode(text: str) -> bytes:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            return array("I", _tokenizer(path).encode(text, add_special_tokens=False).ids).tobytes()
+
+    return ChunkIds(lambda texts: list(map(encode, texts)), most=0)

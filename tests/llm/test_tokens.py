@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlens.llm import records, transducer
-from learnlens.llm.byte_pairs import chunks, library_ids, tokenizer_file
+from learnlens.llm.byte_pairs import ChunkIds, chunks, library_ids, tokenizer_file
 
 # Odd texts made up for the test.
 TEXTS = ["", " ", "  two  blanks ", "it's\n\nnew\tline ", "a<|endoftext|> b<|endoftext|>", "aaaaaaa aaaa", "naïve Ünï 北京 12345!!",
@@ -34,6 +34,23 @@ def test_chunked_ids_equal_the_library():
     assert all(" ".join(chunks(t)) == t for t in texts if t)
 
 
+def test_every_token_and_long_white_space_equal_the_library():
+    texts = [t.decode(errors="ignore") for t in transducer.PairMerger(tokenizer_file()).bytes]
+    texts += ["a" + " \n" * 600_000 + "b", "a" + " " * 1_200_000]
+    assert [np.frombuffer(b, "<u4").tolist() for b in library_ids(tokenizer_file()).ids(texts)] == library(texts)
+
+
+def test_texts_are_encoded_whole_unless_chunks_are_remembered():
+    def seen(most):
+        given = []
+        found = ChunkIds(lambda texts: given.extend(texts) or [t.encode() for t in texts], most).ids(["a b b", None, "b"])
+        assert found == [b"a b b", b"", b"b"]
+        return sorted(given)
+
+    assert seen(0) == ["", "a b b", "b"]
+    assert seen(9) == ["", " b", "a", "b"]
+
+
 def test_merges_equal_the_library_and_decode_back():
     merger, texts = transducer.PairMerger(tokenizer_file()), [t or "" for t in TEXTS + random_texts(300)]
     expected = library(texts)
