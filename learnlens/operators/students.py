help_effectiveness: deal the log out once instead of four times

Symptom: help_effectiveness wrote 461 MB of shuffle for 0.08 GB of input.
Evidence: the log was scanned twice, for helps and for retries, and each time shuffled by moment and again by problem; collecting hints in sets took most of the CPU time.
Fix: one shuffle by assignment and problem and one sort serve all windows, and retries are counted in the same aggregate as helps.
Effect: at 1 GB of input CPU 693 -> 422 s, shuffle 5.09 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.74 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 110 -> 153 MB; at 6 GB of input CPU 3042 -> 1324 s, shuffle 31.84 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 4.46 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 110 -> 153 MB; with hot keys, at 1 GB of input CPU 674 -> 359 s, shuffle 4.58 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.80 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -48,31 +48,37 @@ def help_effectiveness(logs: DataFrame) -> DataFrame:
     """Per hint and explanation: what follows it, beside how often a retry without help succeeds on the same problem.
 
     Rows of one assignment, problem and time are one moment: help if anything was requested, else wrong or right. Repeated
-    rows thus change nothing, and the log is reduced to moments before they are put in order. A rate is
-    null if nothing right or wrong followed.
+    rows thus change nothing. A rate is null if nothing right or wrong followed. The log is dealt out once, by assignment
+    and problem, and sorted once; every window below reads it in that order.
     """
+    right, wrong, helped = 0, 1, 2
     key, action = ["assignment_log_id", "problem_id"], F.col("action")
-    given = [F.collect_set(F.when(action == f"{kind}_requested", F.col(f"{kind}_id"))).alias(kind) for kind in ("hint", "explanation")]
-    moments = logs.where(F.col("problem_id").isNotNull() & action.isin("correct_response", *HELP_OR_WRONG)).groupBy(*key, "timestamp").agg(
-        F.when(F.max(action.endswith("_requested")), "help").when(F.max(action == "wrong_response"), "wrong").otherwise("right").alias("moment"), *given)
-    moments = moments.withColumn("then", F.lead("moment").over(Window.partitionBy(*key).orderBy("timestamp")))
-
-    def followed(what: str) -> Column:
+    hint = (action == "hint_requested") & F.col("hint_id").isNotNull()
+    explanation = (action == "explanation_requested") & F.col("explanation_id").isNotNull()
+    rows = logs.where(F.col("problem_id").isNotNull() & action.isin("correct_response", *HELP_OR_WRONG)).select(
+        *key, "timestamp", F.when(action.endswith("_requested"), helped).when(action == "wrong_response", wrong).otherwise(right).alias("outcome"),
+        F.when(hint, "hint").when(explanation, "explanation").alias("kind"),
+        F.when(hint, F.col("hint_id")).when(explanation, F.col("explanation_id")).alias("help_id"))
+
+    copies = Window.partitionBy(*rows.columns).orderBy("timestamp")
+    moment = Window.partitionBy(*key, "timestamp")
+    events = rows.repartition(*key).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    events = events.withColumn("moment", F.max("outcome").over(moment))
+    # Only a moment's last row is followed by a row of another time; what it sees holds for the whole moment.
+    events = events.withColumn("next", F.lead(F.struct("timestamp", "moment")).over(Window.partitionBy(*key).orderBy("timestamp")))
+    events = events.withColumn("then", F.max(F.when(~F.col("next.timestamp").eqNullSafe(F.col("timestamp")), F.col("next.moment"))).over(moment))
+
+    def followed(what: int) -> Column:
         return F.count_if(F.col("then") == what)
 
-    def rate() -> Column:
-        return F.count_if(F.col("then") == "right") / F.nullif(F.count_if(F.col("then").isin("right", "wrong")), F.lit(0))
-
-    retries = moments.where("moment = 'wrong'").groupBy("problem_id").agg(rate().alias("retry_rate"))
-
-    def named(kind: str) -> Column:
-        return F.transform(kind, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("help_id")))
-
-    read = F.concat(named("hint"), named("explanation"))
-    helps = moments.select("problem_id", "then", F.explode(read).alias("h")).groupBy("problem_id", "h.kind", "h.help_id").agg(
-        F.count(F.lit(1)).alias("n_requests"), followed("right").alias("n_right"), followed("wrong").alias("n_wrong"),
-        followed("help").alias("n_more_help"), F.count_if(F.col("then").isNull()).alias("n_left"), rate().alias("correct_rate"))
-    return helps.join(retries, "problem_id", "left")
+    # Wrong moments have no kind, so each problem gets one more row, which counts its retries.
+    rate = followed(right) / F.nullif(followed(right) + followed(wrong), F.lit(0))
+    counts = events.where(F.col("kind").isNotNull() | (F.col("moment") == wrong) & (F.col("outcome") == wrong)).groupBy(
+        "problem_id", "kind", "help_id").agg(
+        F.count(F.lit(1)).alias("n_requests"), followed(right).alias("n_right"), followed(wrong).alias("n_wrong"),
+        followed(helped).alias("n_more_help"), F.count_if(F.col("then").isNull()).alias("n_left"), rate.alias("correct_rate"))
+    retries = F.max(F.when(F.col("kind").isNull(), F.col("correct_rate"))).over(Window.partitionBy("problem_id"))
+    return counts.withColumn("retry_rate", retries).where(F.col("kind").isNotNull())
 
 
 def class_homework_report(assignments: DataFrame, logs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from learnlens.operators import actions as A
+from learnlens.operators import students as S
 from learnlens.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2023, 1, 1, 10, 0, 0)
@@ -95,3 +96,28 @@ def test_rows_without_problem_are_not_gathered_in_one_task(spark):
         assert (row.action_assignment_started, row.available_core_tutoring_hint, row.mode_max_attempts) == (1, 1, -1.0)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_help_is_judged_by_the_next_moment_from_one_shuffle_of_the_log(spark):
+    def row(a, second, p, action, hint=None, explanation=None):
+        ts = None if second is None else T0 + dt.timedelta(seconds=second)
+        return a, ts, p, None, None, None, None, action, hint, explanation
+
+    logs = spark.createDataFrame([
+        # Two hints and a wrong answer at one time are one moment of help; the repeated row adds nothing.
+        row("A", 1, "p", "hint_requested", "h1"), row("A", 1, "p", "hint_requested", "h1"),
+        row("A", 1, "p", "hint_requested", "h2"), row("A", 1, "p", "wrong_response"),
+        row("A", 2, "p", "wrong_response"), row("A", 2, "p", "correct_response"), row("A", 3, "p", "correct_response"),
+        row("A", 4, "p", "explanation_requested", "h1", "e1"),
+        # Rows without a time come first, and rows without an assignment belong together.
+        row(None, None, "p", "hint_requested", "h1"), row(None, 5, "p", "hint_requested"), row(None, 6, "p", "correct_response"),
+        row("A", 7, None, "hint_requested", "h1"), row("B", 1, "q", "hint_requested", "h1"),
+    ], SCHEMAS["action_logs"])
+    found = S.help_effectiveness(logs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(assignment_log_id") == 1
+    assert sorted(map(tuple, found.collect())) == [
+        ("p", "explanation", "e1", 1, 0, 0, 0, 1, None, 1.0),
+        ("p", "hint", "h1", 2, 0, 1, 1, 0, 0.0, 1.0),
+        ("p", "hint", "h2", 1, 0, 1, 0, 0, 0.0, 1.0),
+        ("q", "hint", "h1", 1, 0, 0, 0, 1, None, None)]
