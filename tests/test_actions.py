@@ -121,3 +121,21 @@ def test_help_is_judged_by_the_next_moment_from_one_shuffle_of_the_log(spark):
         ("p", "hint", "h1", 2, 0, 1, 1, 0, 0.0, 1.0),
         ("p", "hint", "h2", 1, 0, 1, 0, 0, 0.0, 1.0),
         ("q", "hint", "h1", 1, 0, 0, 0, 1, None, None)]
+
+
+def test_modes_add_up_over_problems_whose_other_settings_differ(spark):
+    def row(second, p, *settings):
+        most, shown, steady = settings
+        return "IU1", T0 + dt.timedelta(seconds=second), p, most, None, shown, steady, "problem_started", None, None
+
+    # Three attempts are the most frequent for one problem, two attempts over all of them. A problem without settings counts as -1.
+    logs = spark.createDataFrame([row(1, "p1", 3.0, 1.0, 0.0), row(2, "p1", 3.0, 1.0, 0.0), row(3, "p2", 2.0, 1.0, 1.0),
+                                  row(4, "p3", 2.0, 0.0, None), row(5, "p4", 2.0, 0.0, None), row(6, None, None, None, None)],
+                                 SCHEMAS["action_logs"])
+    rels = spark.createDataFrame([("T1", "IU1"), ("T2", "none")], SCHEMAS["assignment_relationships"])
+    train = spark.createDataFrame([("T1", "q", 1)] * 2 + [("T2", "q", 1)], SCHEMAS["training_unit_test_scores"])
+    modes = A.setting_modes_per_test(train, spark.createDataFrame([], SCHEMAS["evaluation_unit_test_scores"]), rels, logs)
+    plan = modes._jdf.queryExecution().optimizedPlan().toString()
+    # Settings become rows of their own only after the links, so the log is shuffled with one row per problem.
+    assert plan.index("Generate") < plan.index("Join Inner, (in_unit_assignment_log_id")
+    assert list(map(tuple, modes.collect())) == [("T1", "q", 2.0, 1.0, -1.0)]
